@@ -17,7 +17,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paperlake.config import DEFAULT_AS_OF
-from paperlake.operators import analyses, curate, marts
+from paperlake.operators import (
+    analyses,
+    curate,
+    implementations,
+    inspect,
+    leaderboards,
+    marts,
+    methods,
+    quality,
+    topics,
+)
 from paperlake.sources.lake import read_lake_table
 
 
@@ -131,3 +141,128 @@ def tasks_papers_vs_datasets(spark: SparkSession, catalogue_dir: str) -> DataFra
 
 def new_tasks_per_year(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     return analyses.new_tasks_per_year(papers(spark, catalogue_dir), DEFAULT_AS_OF)
+
+
+# Data-quality reports over the raw tables.
+
+def arxiv_id_check(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return quality.arxiv_id_check(raw(spark, catalogue_dir, "papers_with_abstracts"))
+
+
+def date_quality_report(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return quality.date_quality_report(raw(spark, catalogue_dir, "papers_with_abstracts"),
+                                       raw(spark, catalogue_dir, "datasets"))
+
+
+def repeated_paper_records(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return quality.repeated_paper_records(raw(spark, catalogue_dir, "papers_with_abstracts"))
+
+
+def shared_titles(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return quality.shared_titles(raw(spark, catalogue_dir, "papers_with_abstracts"))
+
+
+def venue_lookup(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return quality.venue_lookup(raw(spark, catalogue_dir, "papers_with_abstracts"))
+
+
+def label_variant_report(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return quality.label_variant_report(raw(spark, catalogue_dir, "papers_with_abstracts"),
+                                        raw(spark, catalogue_dir, "datasets"))
+
+
+def multi_task_papers(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return quality.multi_task_papers(raw(spark, catalogue_dir, "papers_with_abstracts"))
+
+
+def dangling_links(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return quality.dangling_links(raw(spark, catalogue_dir, "papers_with_abstracts"),
+                                  raw(spark, catalogue_dir, "links_between_papers_and_code"))
+
+
+def preview_rows(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return inspect.preview_rows(raw(spark, catalogue_dir, "papers_with_abstracts"))
+
+
+def row_at_position(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return inspect.row_at_position(raw(spark, catalogue_dir, "papers_with_abstracts"))
+
+
+# Implementations.
+
+def implementations_per_paper(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return implementations.implementations_per_paper(links(spark, catalogue_dir))
+
+
+def hot_repositories(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return implementations.hot_repositories(links(spark, catalogue_dir))
+
+
+def papers_without_code(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return implementations.papers_without_code(raw(spark, catalogue_dir, "papers_with_abstracts"),
+                                               links(spark, catalogue_dir))
+
+
+def code_coverage_by_year(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return implementations.code_coverage_by_year(papers(spark, catalogue_dir),
+                                                 links(spark, catalogue_dir), DEFAULT_AS_OF)
+
+
+def top_frameworks_per_task(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return implementations.top_frameworks_per_task(papers(spark, catalogue_dir),
+                                                   links(spark, catalogue_dir), DEFAULT_AS_OF)
+
+
+# Authors, tasks, venues, datasets.
+
+def papers_per_author(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return topics.papers_per_author(papers(spark, catalogue_dir), DEFAULT_AS_OF)
+
+
+def top_tasks_per_venue(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return topics.top_tasks_per_venue(papers(spark, catalogue_dir), DEFAULT_AS_OF)
+
+
+def task_cooccurrence(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return topics.task_cooccurrence(papers(spark, catalogue_dir))
+
+
+def datasets_per_task_language(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return topics.datasets_per_task_language(datasets(spark, catalogue_dir), DEFAULT_AS_OF)
+
+
+def dataset_popularity_rank(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return topics.dataset_popularity_rank(datasets(spark, catalogue_dir))
+
+
+# Leaderboards and methods.
+
+def flatten_evaluation_results(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return leaderboards.flatten_evaluation_results(raw(spark, catalogue_dir, "evaluation_tables"))
+
+
+def evaluation_first_dataset(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return leaderboards.evaluation_first_dataset(raw(spark, catalogue_dir, "evaluation_tables"))
+
+
+def leaderboard_best_results(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return leaderboards.leaderboard_best_results(raw(spark, catalogue_dir, "evaluation_tables"))
+
+
+def leaderboard_paper_links(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return leaderboards.leaderboard_paper_links(raw(spark, catalogue_dir, "evaluation_tables"),
+                                                raw(spark, catalogue_dir, "papers_with_abstracts"),
+                                                links(spark, catalogue_dir))
+
+
+def leaderboard_datasets_in_catalogue(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return leaderboards.leaderboard_datasets_in_catalogue(
+        raw(spark, catalogue_dir, "evaluation_tables"), raw(spark, catalogue_dir, "datasets"))
+
+
+def flatten_method_collections(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return methods.flatten_method_collections(raw(spark, catalogue_dir, "methods"))
+
+
+def methods_per_area(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return methods.methods_per_area(raw(spark, catalogue_dir, "methods"))
