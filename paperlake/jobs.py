@@ -20,12 +20,14 @@ from paperlake.config import DEFAULT_AS_OF
 from paperlake.operators import (
     analyses,
     curate,
+    graphs,
     implementations,
     inspect,
     leaderboards,
     marts,
     methods,
     quality,
+    sketches,
     topics,
 )
 from paperlake.sources.lake import read_lake_table
@@ -266,3 +268,32 @@ def flatten_method_collections(spark: SparkSession, catalogue_dir: str) -> DataF
 
 def methods_per_area(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     return methods.methods_per_area(raw(spark, catalogue_dir, "methods"))
+
+
+# Estimates.
+
+def approx_authors_per_task(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return sketches.approx_authors_per_task(papers(spark, catalogue_dir), DEFAULT_AS_OF)
+
+
+def approx_papers_per_framework(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return sketches.approx_papers_per_framework(papers(spark, catalogue_dir),
+                                                links(spark, catalogue_dir), DEFAULT_AS_OF)
+
+
+def approx_links_per_paper_quantiles(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return sketches.approx_links_per_paper_quantiles(links(spark, catalogue_dir))
+
+
+# Graphs.
+
+def coauthor_components(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return graphs.coauthor_components(papers(spark, catalogue_dir))
+
+
+def task_graph_components(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return graphs.task_graph_components(papers(spark, catalogue_dir))
+
+
+def dedupe_papers(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return graphs.dedupe_papers(papers(spark, catalogue_dir))
