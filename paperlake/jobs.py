@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paperlake.config import DEFAULT_AS_OF
+from paperlake.config import CATALOGUE_TABLES, DEFAULT_AS_OF, new_work_dir
 from paperlake.operators import (
     analyses,
     curate,
@@ -30,7 +30,11 @@ from paperlake.operators import (
     sketches,
     topics,
 )
+from paperlake.plans import ingest as ingest_plan
+from paperlake.plans import lake as lake_plan
+from paperlake.plans import warehouse as warehouse_plan
 from paperlake.sources.lake import read_lake_table
+from paperlake.streaming import dumps as dump_streams
 
 
 def raw(spark: SparkSession, catalogue_dir: str, name: str) -> DataFrame:
@@ -297,3 +301,76 @@ def task_graph_components(spark: SparkSession, catalogue_dir: str) -> DataFrame:
 
 def dedupe_papers(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     return graphs.dedupe_papers(papers(spark, catalogue_dir))
+
+
+# Pipelines. They write under a fresh folder of the shared checkpoint root.
+
+def curate_lake(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Clean the five catalogue tables of the folder into a processed zone."""
+    work = new_work_dir(spark, "curate-lake")
+    return lake_plan.curate_lake(spark, catalogue_dir, f"{work}/processed", CATALOGUE_TABLES)
+
+
+def build_warehouse(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Curate the catalogue, then build the five marts from the processed zone."""
+    work = new_work_dir(spark, "warehouse")
+    lake_plan.curate_lake(spark, catalogue_dir, f"{work}/processed", CATALOGUE_TABLES)
+    return warehouse_plan.build_warehouse(spark, f"{work}/processed", f"{work}/warehouse",
+                                          DEFAULT_AS_OF)
+
+
+def weekly_refresh(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "weekly-refresh")
+    return warehouse_plan.weekly_refresh(spark, catalogue_dir, work, f"{work}/warehouse",
+                                         DEFAULT_AS_OF, CATALOGUE_TABLES)
+
+
+def write_partitioned_marts(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "partitioned-marts")
+    return warehouse_plan.write_partitioned_marts(spark, papers(spark, catalogue_dir),
+                                                  f"{work}/warehouse", DEFAULT_AS_OF)
+
+
+def ingest_dumps(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Land the staged dump records of the folder into a fresh lake; statuses per record."""
+    work = new_work_dir(spark, "ingest")
+    return ingest_plan.ingest_dumps(spark, raw(spark, catalogue_dir, "dump_records"), work)
+
+
+# Streams over the folder's dump records. Each runs until every landed file is
+# processed (an available-now trigger) and returns its final state.
+
+def _dump_records_stream(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return dump_streams.dump_record_stream(spark, catalogue_dir)
+
+
+def stream_ingest_dump_records(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "ingest-stream")
+    query = dump_streams.start_ingest_stream(_dump_records_stream(spark, catalogue_dir),
+                                             f"{work}/lake", f"{work}/checkpoint")
+    query.awaitTermination()
+    return dump_streams.read_ingest_statuses(spark, f"{work}/lake")
+
+
+def stream_weekly_task_counts(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "weekly-task-counts")
+    query = dump_streams.start_weekly_task_counts_stream(
+        _dump_records_stream(spark, catalogue_dir), f"{work}/counts", f"{work}/checkpoint")
+    query.awaitTermination()
+    return dump_streams.read_latest_counts(spark, f"{work}/counts")
+
+
+def merge_latest_papers(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "latest-papers")
+    query = dump_streams.start_latest_papers_stream(
+        _dump_records_stream(spark, catalogue_dir), f"{work}/current_papers", f"{work}/checkpoint")
+    query.awaitTermination()
+    return dump_streams.read_current_papers(spark, f"{work}/current_papers")
+
+
+def late_records(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    work = new_work_dir(spark, "late-records")
+    query = dump_streams.start_late_records_stream(
+        _dump_records_stream(spark, catalogue_dir), f"{work}/late", f"{work}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/late").drop("batch_id")

@@ -53,6 +53,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_own_path(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this run created itself (never an input path)."""
+    fs, hpath = _hadoop_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def list_zone_tables(spark: SparkSession, zone: str) -> list[str]:
     """Names of the tables that are direct children of a zone, sorted.
 
