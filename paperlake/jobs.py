@@ -28,6 +28,7 @@ from paperlake.operators import (
     methods,
     quality,
     sketches,
+    snapshots,
     topics,
 )
 from paperlake.plans import ingest as ingest_plan
@@ -374,3 +375,7 @@ def late_records(spark: SparkSession, catalogue_dir: str) -> DataFrame:
         _dump_records_stream(spark, catalogue_dir), f"{work}/late", f"{work}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{work}/late").drop("batch_id")
+
+
+def weekly_snapshot_changes(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return snapshots.weekly_snapshot_changes(raw(spark, catalogue_dir, "dump_records"))

@@ -44,10 +44,12 @@ def zones(lake: str) -> dict[str, str]:
 
 
 def land_dumps(spark: SparkSession, records: DataFrame, lake: str,
-               skip_complete: bool = False) -> list[str]:
-    """Land every dump of ``records`` into the raw zone; return the dumps written."""
+               skip_complete: bool = False,
+               dump_names: list[str] | tuple[str, ...] | None = None) -> list[str]:
+    """Land the dumps (all known ones by default) into the raw zone; return those written."""
     z = zones(lake)
-    wanted = [d for d in DUMP_SCHEMAS
+    names = list(dump_names) if dump_names is not None else list(DUMP_SCHEMAS)
+    wanted = [d for d in names
               if not (skip_complete and is_complete(spark, z["raw"], table_name(d)))]
     if not wanted:
         return []
