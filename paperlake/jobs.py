@@ -29,6 +29,7 @@ from paperlake.operators import (
     quality,
     sketches,
     snapshots,
+    tagging,
     topics,
 )
 from paperlake.plans import ingest as ingest_plan
@@ -379,3 +380,8 @@ def late_records(spark: SparkSession, catalogue_dir: str) -> DataFrame:
 
 def weekly_snapshot_changes(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     return snapshots.weekly_snapshot_changes(raw(spark, catalogue_dir, "dump_records"))
+
+
+def task_tagging_model(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Train on papers dated before 2022 and tag the papers of 2022."""
+    return tagging.task_tagging_model(papers(spark, catalogue_dir))
