@@ -17,14 +17,19 @@ in the group size while preserving connectivity.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.config import checkpoint_root
+from pyspark import StorageLevel
+
+from paperlake.config import new_work_dir
 from paperlake.functions import collapse_whitespace
 from paperlake.functions.labels import SPACE
 
 MAX_ROUNDS = 200
+log = logging.getLogger(__name__)
 
 
 def star_edges(groups: DataFrame, members: str) -> DataFrame:
@@ -49,31 +54,52 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
 
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` and is
     taken as undirected. Nodes without edges are their own component.
+
+    The edges are hash-partitioned on ``src`` and persisted once, so rounds
+    shuffle only labels, never edges. Each round's labels are written as a
+    table under the shared checkpoint folder and read back: that cuts the
+    lineage (a lost executor recomputes one round at most) and computes the
+    round once. A node's previous label travels through the round's ``min``
+    aggregation, so detecting a change is a scan of that table, not a join.
     """
-    checkpoint_root(nodes.sparkSession)
+    spark = nodes.sparkSession
+    work = new_work_dir(spark, "components")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = (nodes.select("node").unionByName(both.select(F.col("src").alias("node")))
-              .distinct().withColumn("label", F.col("node")).checkpoint())
-    for _ in range(max_rounds):
-        # Propagate: the smallest label among a node and its neighbours.
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .select(F.col("dst").alias("node"), "label"))
-        step = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
-        # Jump: take the label of the label when it is smaller.
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (step.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "before"), "node")
-                   .where(F.col("label") != F.col("before")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            break
-    else:
+    both = (both.where(F.col("src") != F.col("dst")).distinct()
+            .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        labels = _written(nodes.select("node").unionByName(both.select(F.col("src").alias("node")))
+                          .distinct().withColumn("label", F.col("node")), f"{work}/round-0")
+        for round_no in range(1, max_rounds + 1):
+            # Propagate: the smallest label among a node and its neighbours.
+            offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
+                       .select(F.col("dst").alias("node"), "label",
+                               F.lit(None).cast("string").alias("before")))
+            own = labels.select("node", "label", F.col("label").alias("before"))
+            step = (own.unionByName(offered).groupBy("node")
+                    .agg(F.min("label").alias("label"), F.max("before").alias("before")))
+            # Jump: take the label of the label when it is smaller.
+            parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
+            jumped = _written(step.join(parent, "label", "left")
+                              .select("node", F.least("label", F.coalesce("grand", "label"))
+                                      .alias("label"), "before"),
+                              f"{work}/round-{round_no}")
+            changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
+            labels = jumped.select("node", "label")
+            log.info("components round %d: %s", round_no, "changed" if changed else "stable")
+            if changed == 0:
+                return labels.select("node", F.col("label").alias("component"))
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    finally:
+        both.unpersist()
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """Write a round's table to shared storage and continue from the written copy."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def with_component_size(components: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paperlake.config import new_work_dir
 from paperlake.operators.marts import cutoff_literal
 
 TRAIN_BEFORE = dt.date(2022, 1, 1)
@@ -116,11 +117,23 @@ def test_papers(papers: DataFrame, year: int = TEST_YEAR) -> DataFrame:
     return papers.where((F.year("date") == year) & F.col("abstract").isNotNull())
 
 
+def save_model(model: DataFrame, path: str) -> DataFrame:
+    """Write the learned lexicon (label, phrase, precision) and continue from the copy."""
+    model.write.mode("overwrite").parquet(path)
+    return model.sparkSession.read.parquet(path)
+
+
 def task_tagging_model(papers: DataFrame, before: dt.date = TRAIN_BEFORE,
-                       year: int = TEST_YEAR) -> DataFrame:
-    """Train on papers before ``before`` and tag the distinct papers of ``year``."""
+                       year: int = TEST_YEAR, model_path: str | None = None) -> DataFrame:
+    """Train on papers before ``before`` and tag the distinct papers of ``year``.
+
+    The lexicon is trained once and written (to ``model_path``, or a fresh
+    folder under the shared checkpoint root), so tagging reads the saved
+    model instead of retraining it.
+    """
     model, max_n = train_phrase_model(training_papers(papers, before))
-    return tag_papers(test_papers(papers, year), model, max_n)
+    path = model_path or f"{new_work_dir(papers.sparkSession, 'task-tagger')}/lexicon"
+    return tag_papers(test_papers(papers, year), save_model(model, path), max_n)
 
 
 def micro_f1(predicted: DataFrame, truth: DataFrame) -> float:

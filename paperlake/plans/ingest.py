@@ -24,7 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.plans.lake import curate_lake
+from paperlake.plans.lake import curate_lake, run_concurrently
 from paperlake.schemas import DUMP_SCHEMAS, table_name
 from paperlake.sources import dumps
 from paperlake.sources.lake import (
@@ -57,7 +57,8 @@ def land_dumps(spark: SparkSession, records: DataFrame, lake: str,
     staging = f"{z['staging']}/run-{uuid.uuid4().hex[:12]}"
     dumps.classify_records(todo).write.mode("overwrite").parquet(staging)
     classified = spark.read.parquet(staging)
-    for dump in wanted:
+
+    def land(dump: str) -> None:
         name = table_name(dump)
         mine = classified.where(F.col("dump") == dump)
         counts = mine.agg(
@@ -67,7 +68,10 @@ def land_dumps(spark: SparkSession, records: DataFrame, lake: str,
         write_lake_table(counts, z["report"], name)
         write_lake_table(dumps.record_statuses(mine), z["status"], name)
         write_lake_table(dumps.quarantine_records(mine), z["quarantine"], name)
+        # Written last: its completion marker means the whole dump is done.
         write_lake_table(dumps.land_records(mine, dump), z["raw"], name)
+
+    run_concurrently([lambda d=d: land(d) for d in wanted])
     remove_own_path(spark, staging)
     return wanted
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -55,10 +56,25 @@ def curate_lake(spark: SparkSession, raw_zone: str, processed_zone: str,
     are never added or removed, so rows_out equals rows_in.
     """
     names = list(tables) if tables is not None else list_zone_tables(spark, raw_zone)
-    report = [curate_table(spark, raw_zone, processed_zone, n, on_error) for n in names]
+    report = run_concurrently(
+        [lambda n=n: curate_table(spark, raw_zone, processed_zone, n, on_error) for n in names])
     return spark.createDataFrame(report, CURATE_REPORT)
 
 
+def run_concurrently(tasks, max_workers: int = 8) -> list:
+    """Run independent Spark jobs (one per table) at the same time, results in order.
+
+    Each table is a separate job; submitting them together lets small tables
+    share the cluster instead of queueing behind each other. Any failure is
+    raised after all jobs end.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 # DuckDB oracle of the curation report over the five catalogue tables.
 CURATE_LAKE_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows_in, count(*) AS rows_out, "

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paperlake.config import resolve_as_of
 from paperlake.operators import analyses, marts
 from paperlake.operators.analyses import count_rows_and_distinct
-from paperlake.plans.lake import curate_lake
+from paperlake.plans.lake import curate_lake, run_concurrently
 from paperlake.schemas import MART_NAMES
 from paperlake.sources.lake import read_lake_table, read_warehouse_table, write_warehouse_table
 
@@ -38,14 +38,14 @@ def build_warehouse(spark: SparkSession, processed_zone: str, warehouse: str,
     links = read_lake_table(spark, processed_zone, "links_between_papers_and_code")
     datasets = read_lake_table(spark, processed_zone, "datasets")
     built = marts.build_marts(papers, links, datasets, cutoff)
-    for name in MART_NAMES:
-        write_warehouse_table(built[name], warehouse, name, fmt=fmt)
+    run_concurrently([lambda n=n: write_warehouse_table(built[n], warehouse, n, fmt=fmt)
+                      for n in MART_NAMES])
     return mart_sizes(spark, warehouse, fmt)
 
 
 def mart_sizes(spark: SparkSession, warehouse: str, fmt: str = "parquet") -> DataFrame:
-    counts = [(name, read_warehouse_table(spark, warehouse, name, fmt).count())
-              for name in MART_NAMES]
+    counts = run_concurrently(
+        [lambda n=n: (n, read_warehouse_table(spark, warehouse, n, fmt).count()) for n in MART_NAMES])
     return spark.createDataFrame(counts, "mart string, n_rows bigint")
 
 
