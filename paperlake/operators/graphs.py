@@ -19,11 +19,10 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark import StorageLevel
-
 from paperlake.config import new_work_dir
 from paperlake.functions import collapse_whitespace
 from paperlake.functions.labels import SPACE
@@ -55,8 +54,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` and is
     taken as undirected. Nodes without edges are their own component.
 
-    The edges are hash-partitioned on ``src`` and persisted once, so rounds
-    shuffle only labels, never edges. Each round's labels are written as a
+    The edges are persisted once. They are shuffled on ``src`` in every round
+    rather than pre-partitioned, so adaptive execution can split the partition
+    of a hub (an author on a third of all papers) across many tasks. Each
+    round's labels are written as a
     table under the shared checkpoint folder and read back: that cuts the
     lineage (a lost executor recomputes one round at most) and computes the
     round once. A node's previous label travels through the round's ``min``
@@ -64,11 +65,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame,
     """
     spark = nodes.sparkSession
     work = new_work_dir(spark, "components")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = (both.where(F.col("src") != F.col("dst")).distinct()
-            .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         labels = _written(nodes.select("node").unionByName(both.select(F.col("src").alias("node")))
                           .distinct().withColumn("label", F.col("node")), f"{work}/round-0")
