@@ -111,3 +111,52 @@ def ingest_report(spark: SparkSession, lake: str) -> DataFrame:
 
 # DuckDB oracle: the status of every staged record.
 INGEST_DUMPS_SQL = f"SELECT record_id, dump, dumped_at, status FROM ({dumps.RECORD_STATUS_SQL})"
+
+
+# Whole dump files: one JSON document (an array of records) per dump.
+
+def dump_file_uri(base_uri: str, dump: str, suffix: str = ".json.gz") -> str:
+    """Location of a staged dump file; the dump name keeps its hyphens."""
+    return f"{base_uri.rstrip('/')}/{dump}{suffix}"
+
+
+def land_raw_if_absent(spark: SparkSession, base_uri: str, lake: str, dump: str,
+                       skip_existing: bool = True) -> bool:
+    """Land one dump file into the raw zone unless a complete raw table is already there.
+
+    The schema is inferred, so fields the dump added later are kept; the
+    fields of the dump's raw schema are then given their declared types (and
+    added as nulls when the file lacks them). Returns whether the table was
+    written.
+    """
+    z = zones(lake)
+    name = table_name(dump)
+    if skip_existing and is_complete(spark, z["raw"], name):
+        return False
+    df = dumps.read_json_dump(spark, dump_file_uri(base_uri, dump))
+    if dump in DUMP_SCHEMAS:
+        df = dumps.conform_to_schema(df, DUMP_SCHEMAS[dump])
+    write_lake_table(df, z["raw"], name)
+    return True
+
+
+def ingest_dump_files(spark: SparkSession, base_uri: str, dump_names: list[str] | tuple[str, ...],
+                      lake: str, skip_existing: bool = False, on_error: str = "raise") -> DataFrame:
+    """Weekly dump files to the raw and processed zones; returns the curation report."""
+    run_concurrently([lambda d=d: land_raw_if_absent(spark, base_uri, lake, d, skip_existing)
+                      for d in dump_names])
+    z = zones(lake)
+    return curate_lake(spark, z["raw"], z["processed"], list_zone_tables(spark, z["raw"]), on_error)
+
+
+def publish_zone(spark: SparkSession, source_lake: str, target_lake: str, zone: str) -> list[str]:
+    """Copy every table of a zone to another lake root under the same relative path.
+
+    Used to promote a lake built in one place (a staging bucket, a local run)
+    to where readers look; the copy is a distributed read and write.
+    """
+    src, dst = zones(source_lake)[zone], zones(target_lake)[zone]
+    names = list_zone_tables(spark, src)
+    run_concurrently([lambda n=n: write_lake_table(read_lake_table(spark, src, n), dst, n)
+                      for n in names])
+    return names

@@ -48,6 +48,27 @@ def read_json_dump(spark: SparkSession, path: str, schema: T.StructType | None =
     return df.repartition(max(spark.sparkContext.defaultParallelism, 1))
 
 
+def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give declared fields their declared types; keep every other column as read.
+
+    Plain values are converted with ``try_cast`` (unreadable ones become
+    null). A list or record whose inferred type differs is left as read: an
+    always-empty list is inferred as a list of strings, which the cleaners
+    accept. Declared fields the data lacks are added as nulls.
+    """
+    cols = []
+    for field in schema.fields:
+        if field.name not in df.columns:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif (df.schema[field.name].dataType != field.dataType
+              and not isinstance(field.dataType, (T.ArrayType, T.StructType, T.MapType))):
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.col(field.name))
+    extra = [F.col(c) for c in df.columns if c not in schema.fieldNames()]
+    return df.select(*cols, *extra)
+
+
 def _kind(v: Column) -> Column:
     """The JSON kind of a variant: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN,
     ARRAY<...>, OBJECT<...>, VOID (JSON null), or SQL null when absent."""
