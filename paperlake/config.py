@@ -37,12 +37,19 @@ def resolve_as_of(spark: SparkSession, as_of: dt.date | str | None = None) -> dt
 
 
 def build_session(app_name: str = "paperlake", master: str | None = None,
+                  shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create a session tuned for the catalogue jobs.
 
-    Adaptive execution coalesces small shuffles and splits skewed join
-    partitions (one repository holds a tenth of all links). Shuffle partition
-    counts are left to the cluster configuration unless given in ``extra``.
+    Adaptive execution re-plans every shuffle from its measured size: it
+    coalesces small partitions towards 128 MB, turns joins whose measured
+    side is small into broadcasts, and splits skewed join partitions (one
+    repository holds a tenth of all links; one author may sit on many papers).
+    Scans cut files into 128 MB splits, which keeps a split of paper rows with
+    200 KB abstracts well inside a task's memory. ``shuffle_partitions`` is
+    the starting partition count that adaptive execution coalesces from; size
+    it to the largest shuffle divided by about 128 MB (for example 8000 for a
+    1 TB shuffle) and leave the rest to coalescing.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -50,10 +57,14 @@ def build_session(app_name: str = "paperlake", master: str | None = None,
     conf = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": "128m",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
     }
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

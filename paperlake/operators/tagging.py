@@ -11,7 +11,7 @@ title or abstract.
 
 Matching is an equi-join of each paper's word n-grams with the label phrases,
 so it runs as ordinary shuffles over whole texts: no text is cut, no paper
-is compared with every label, and nothing passes through the driver except
+is compared with every label, and nothing passes through Spark's driver except
 the longest label length.
 """
 
