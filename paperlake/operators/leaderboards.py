@@ -123,3 +123,16 @@ LEADERBOARD_DATASETS_IN_CATALOGUE_SQL = (
     "n AS (SELECT d.dataset AS dataset, count(*) AS n_entries FROM e WHERE d.dataset IS NOT NULL "
     "GROUP BY 1) SELECT dataset, n_entries, (SELECT count(DISTINCT url) FROM datasets x "
     "WHERE x.name = n.dataset) AS n_catalogue FROM n")
+
+_DIRECTION_SQL = ("CASE WHEN " + " OR ".join(f"contains(lower(metric), '{w}')" for w in LOWER_IS_BETTER)
+                  + " THEN 'min' ELSE 'max' END")
+LEADERBOARD_BEST_RESULTS_SQL = (
+    f"WITH f AS ({FLATTEN_EVALUATION_RESULTS_SQL}), "
+    f"g AS (SELECT *, {_DIRECTION_SQL} AS direction FROM f WHERE value_num IS NOT NULL "
+    "AND dataset IS NOT NULL AND metric IS NOT NULL), "
+    "r AS (SELECT *, count(*) OVER (PARTITION BY task, dataset, metric) AS n_results, "
+    "row_number() OVER (PARTITION BY task, dataset, metric ORDER BY "
+    "CASE WHEN direction = 'min' THEN value_num ELSE -value_num END, model_name NULLS FIRST, "
+    "paper_url NULLS FIRST, value NULLS FIRST) AS pick FROM g) "
+    "SELECT task, dataset, metric, direction, model_name, paper_url, value, value_num, n_results "
+    "FROM r WHERE pick = 1")

@@ -42,3 +42,19 @@ def weekly_snapshot_changes(records: DataFrame) -> DataFrame:
     return (versions.withColumn("previous", F.lag("content").over(w))
             .where(F.col("previous").isNotNull() & (F.col("content") != F.col("previous")))
             .select("dump", "key", "dumped_at", "record_id"))
+
+
+# DuckDB oracle: a record's content is its sorted (key, JSON value) pairs.
+WEEKLY_SNAPSHOT_CHANGES_SQL = (
+    "WITH s AS (" + dumps.RECORD_STATUS_SQL + "), "
+    "v AS (SELECT dump, CASE dump "
+    "WHEN 'papers-with-abstracts' THEN json_extract_string(body, '$.paper_url') "
+    "WHEN 'links-between-papers-and-code' THEN json_extract_string(body, '$.paper_url') || ' ' || "
+    "json_extract_string(body, '$.repo_url') "
+    "WHEN 'datasets' THEN json_extract_string(body, '$.url') END AS key, dumped_at, record_id, "
+    "list_transform(list_sort(json_keys(body)), lambda k: [k, CAST(json_extract(body, "
+    "'$.\"' || k || '\"') AS VARCHAR)]) AS content FROM s WHERE status = 'landed'), "
+    "w AS (SELECT *, lag(content) OVER (PARTITION BY dump, key ORDER BY dumped_at, record_id) "
+    "AS previous FROM v WHERE key IS NOT NULL) "
+    "SELECT dump, key, dumped_at, record_id FROM w WHERE previous IS NOT NULL "
+    "AND content <> previous")

@@ -14,6 +14,7 @@ from paperlake.operators import (
     marts,
     methods,
     quality,
+    snapshots,
     topics,
 )
 from paperlake.plans import ingest as ingest_plan
@@ -79,6 +80,8 @@ PAIRS = {
     "stream_weekly_task_counts": dump_streams.STREAM_WEEKLY_TASK_COUNTS_SQL,
     "merge_latest_papers": dump_streams.MERGE_LATEST_PAPERS_SQL,
     "late_records": dump_streams.LATE_RECORDS_SQL,
+    "leaderboard_best_results": leaderboards.LEADERBOARD_BEST_RESULTS_SQL,
+    "weekly_snapshot_changes": snapshots.WEEKLY_SNAPSHOT_CHANGES_SQL,
 }
 
 # The pipelines write whole lakes; they are compared on the small catalogue only.
