@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from paperlake.config import new_work_dir
 from paperlake.functions import collapse_whitespace
 from paperlake.functions.labels import SPACE
+from paperlake.operators.marts import CATALOGUE_SQL
 
 MAX_ROUNDS = 200
 log = logging.getLogger(__name__)
@@ -149,3 +150,43 @@ def dedupe_papers(papers: DataFrame) -> DataFrame:
     return (comps.join(sizes, "component")
             .select(F.col("node").alias("paper_url"), F.col("component").alias("cluster"),
                     "cluster_size"))
+
+
+# DuckDB oracles: the same components by min-label relaxation in a keyed recursive query.
+def _components_sql(nodes_cte: str, star_cte: str) -> str:
+    return (f", nodes AS ({nodes_cte}), star AS ({star_cte}), "
+            "edges AS (SELECT src, dst FROM star WHERE src <> dst UNION "
+            "SELECT dst, src FROM star WHERE src <> dst), "
+            "comp AS (WITH RECURSIVE cc(node, label) USING KEY (node) AS ("
+            "SELECT node, node FROM nodes UNION "
+            "SELECT e.dst, min(cc.label) FROM cc JOIN edges e ON e.src = cc.node "
+            "JOIN recurring.cc r ON r.node = e.dst GROUP BY e.dst "
+            "HAVING min(cc.label) < min(r.label)) SELECT node, label FROM cc) ")
+
+
+def _list_components_sql(column: str) -> str:
+    return CATALOGUE_SQL + (
+        f", lists AS (SELECT list_filter({column}, lambda a: a <> '') AS m FROM p)"
+        + _components_sql("SELECT DISTINCT unnest(m) AS node FROM lists",
+                          "SELECT DISTINCT list_min(m) AS src, unnest(m) AS dst FROM lists "
+                          "WHERE len(m) >= 2"))
+
+
+COAUTHOR_COMPONENTS_SQL = (_list_components_sql("authors")
+                           + "SELECT node AS author, label AS component FROM comp")
+TASK_GRAPH_COMPONENTS_SQL = (_list_components_sql("tasks")
+                             + "SELECT node AS task, label AS component, "
+                             "count(*) OVER (PARTITION BY label) AS component_size FROM comp")
+_SPACE_SQL = r"'[\t-\r\x1c-\x1f\x85\p{Z}]+'"
+DEDUPE_PAPERS_SQL = CATALOGUE_SQL + (
+    ", k AS (SELECT paper_url, CASE WHEN regexp_replace(arxiv_id, " + _SPACE_SQL + ", '', 'g') <> '' "
+    "THEN arxiv_id END AS arxiv_key, CASE WHEN date IS NOT NULL THEN CAST(date AS VARCHAR) || '|' || "
+    "lower(trim(regexp_replace(title, " + _SPACE_SQL + ", ' ', 'g'))) END AS td_key FROM p), "
+    "keyed AS (SELECT paper_url, 'ax:' || arxiv_key AS key FROM k WHERE arxiv_key IS NOT NULL UNION ALL "
+    "SELECT paper_url, 'td:' || td_key FROM k WHERE td_key IS NOT NULL), "
+    "mins AS (SELECT key, min(paper_url) AS src FROM keyed GROUP BY key)"
+    + _components_sql("SELECT DISTINCT paper_url AS node FROM p",
+                      "SELECT DISTINCT mins.src, keyed.paper_url AS dst FROM keyed JOIN mins "
+                      "ON keyed.key = mins.key")
+    + "SELECT node AS paper_url, label AS cluster, count(*) OVER (PARTITION BY label) "
+    "AS cluster_size FROM comp")

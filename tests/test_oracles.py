@@ -8,6 +8,7 @@ from paperlake import jobs
 from paperlake.operators import (
     analyses,
     curate,
+    graphs,
     implementations,
     inspect,
     leaderboards,
@@ -82,6 +83,9 @@ PAIRS = {
     "late_records": dump_streams.LATE_RECORDS_SQL,
     "leaderboard_best_results": leaderboards.LEADERBOARD_BEST_RESULTS_SQL,
     "weekly_snapshot_changes": snapshots.WEEKLY_SNAPSHOT_CHANGES_SQL,
+    "coauthor_components": graphs.COAUTHOR_COMPONENTS_SQL,
+    "task_graph_components": graphs.TASK_GRAPH_COMPONENTS_SQL,
+    "dedupe_papers": graphs.DEDUPE_PAPERS_SQL,
 }
 
 # The pipelines write whole lakes; they are compared on the small catalogue only.
