@@ -108,19 +108,30 @@ def with_component_size(components: DataFrame) -> DataFrame:
     return components.join(sizes, "component")
 
 
+def list_components(papers: DataFrame, column: str) -> DataFrame:
+    """(node, component) over the non-blank labels of a list column.
+
+    The normalised lists feed both the node set and the edges, so they are
+    persisted for the duration of the loop instead of being cleaned twice.
+    """
+    lists = (papers.select(F.filter(column, lambda x: x != "").alias("m"))
+             .where(F.array_size("m") >= 1).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        nodes = lists.select(F.explode("m").alias("node")).distinct()
+        return connected_components(nodes, star_edges(lists, "m"))
+    finally:
+        lists.unpersist()
+
+
 def coauthor_components(papers: DataFrame) -> DataFrame:
     """Collaboration communities: authors linked by appearing in one row's author list."""
-    authors = papers.select(F.filter("authors", lambda a: a != "").alias("authors"))
-    nodes = authors.select(F.explode("authors").alias("node")).distinct()
-    comps = connected_components(nodes, star_edges(authors, "authors"))
+    comps = list_components(papers, "authors")
     return comps.select(F.col("node").alias("author"), "component")
 
 
 def task_graph_components(papers: DataFrame) -> DataFrame:
     """Task families: tasks linked by appearing in one row's task list, with family size."""
-    tasks = papers.select(F.filter("tasks", lambda t: t != "").alias("tasks"))
-    nodes = tasks.select(F.explode("tasks").alias("node")).distinct()
-    comps = with_component_size(connected_components(nodes, star_edges(tasks, "tasks")))
+    comps = with_component_size(list_components(papers, "tasks"))
     return comps.select(F.col("node").alias("task"), "component", "component_size")
 
 
@@ -142,10 +153,14 @@ def dedupe_papers(papers: DataFrame) -> DataFrame:
         F.when(F.col("date").isNotNull(),
                F.to_json(F.struct(F.col("date").cast("string").alias("d"),
                                   title_key("title").alias("t")))).alias("title_date_key"))
-    edges = key_edges(rows, "paper_url", "arxiv_key").unionByName(
-        key_edges(rows, "paper_url", "title_date_key"))
-    nodes = rows.select(F.col("paper_url").alias("node")).distinct()
-    comps = connected_components(nodes, edges)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        edges = key_edges(rows, "paper_url", "arxiv_key").unionByName(
+            key_edges(rows, "paper_url", "title_date_key"))
+        nodes = rows.select(F.col("paper_url").alias("node")).distinct()
+        comps = connected_components(nodes, edges)
+    finally:
+        rows.unpersist()
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (comps.join(sizes, "component")
             .select(F.col("node").alias("paper_url"), F.col("component").alias("cluster"),
