@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,13 +73,27 @@ def _phrase_hits(docs: DataFrame, lexicon: DataFrame, max_n: int, key: str,
     return joined.select(key, "label").distinct()
 
 
-def train_phrase_model(train: DataFrame, min_precision: float = MIN_PRECISION,
+def train_phrase_model(train: DataFrame, model_path: str, min_precision: float = MIN_PRECISION,
                        min_support: int = MIN_SUPPORT) -> tuple[DataFrame, int]:
-    """Learn (label, phrase, precision) from tagged papers; return it and the longest phrase."""
+    """Learn (label, phrase, precision) from tagged papers and save it to ``model_path``.
+
+    Returns the saved lexicon and the longest phrase length. The tokenised
+    training papers are persisted while training, since both the label
+    vocabulary and the phrase matches read them.
+    """
     docs = (_documents(train)
             .withColumn("doc", F.sha2(F.to_json(F.struct("paper_url", "title", "abstract",
                                                          "date", "tasks")), 256))
-            .select("doc", "tokens", "tasks").dropDuplicates(["doc"]))
+            .select("doc", "tokens", "tasks").dropDuplicates(["doc"])
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        return _train(docs, model_path, min_precision, min_support)
+    finally:
+        docs.unpersist()
+
+
+def _train(docs: DataFrame, model_path: str, min_precision: float,
+           min_support: int) -> tuple[DataFrame, int]:
     labels = (docs.select(F.explode("tasks").alias("label")).distinct()
               .withColumn("phrase", F.array_join(word_tokens(F.col("label")), " "))
               .where(F.col("phrase") != "")
@@ -94,7 +109,7 @@ def train_phrase_model(train: DataFrame, min_precision: float = MIN_PRECISION,
              .withColumn("precision", F.col("correct") / F.col("matches"))
              .where((F.col("precision") >= min_precision) & (F.col("correct") >= min_support))
              .select("label", "phrase", "precision"))
-    return model, max_n
+    return save_model(model, model_path), max_n
 
 
 def tag_papers(papers: DataFrame, model: DataFrame, max_n: int) -> DataFrame:
@@ -131,9 +146,9 @@ def task_tagging_model(papers: DataFrame, before: dt.date = TRAIN_BEFORE,
     folder under the shared checkpoint root), so tagging reads the saved
     model instead of retraining it.
     """
-    model, max_n = train_phrase_model(training_papers(papers, before))
     path = model_path or f"{new_work_dir(papers.sparkSession, 'task-tagger')}/lexicon"
-    return tag_papers(test_papers(papers, year), save_model(model, path), max_n)
+    model, max_n = train_phrase_model(training_papers(papers, before), path)
+    return tag_papers(test_papers(papers, year), model, max_n)
 
 
 def micro_f1(predicted: DataFrame, truth: DataFrame) -> float:
