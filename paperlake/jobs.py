@@ -385,3 +385,11 @@ def weekly_snapshot_changes(spark: SparkSession, catalogue_dir: str) -> DataFram
 def task_tagging_model(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """Train on papers dated before 2022 and tag the papers of 2022."""
     return tagging.task_tagging_model(papers(spark, catalogue_dir))
+
+
+def paper_revisions(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return quality.paper_revisions(raw(spark, catalogue_dir, "papers_with_abstracts"))
+
+
+def methods_by_year(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return methods.methods_by_year(raw(spark, catalogue_dir, "methods"))

@@ -64,6 +64,23 @@ def repeated_paper_records(raw_papers: DataFrame) -> DataFrame:
             .where(F.col("n_rows") > 1))
 
 
+def paper_revisions(raw_papers: DataFrame) -> DataFrame:
+    """Paper URLs with several distinct raw versions, and what differs between them.
+
+    n_versions counts distinct whole rows; n_titles, n_dates and n_task_lists
+    count the distinct non-null titles, raw date strings and raw task lists
+    among them, so a value above 1 shows which field a revision changed.
+    """
+    return (raw_papers.select("paper_url", "title", "date", "tasks",
+                              row_fingerprint(raw_papers).alias("fp"))
+            .groupBy("paper_url")
+            .agg(F.count_distinct("fp").alias("n_versions"),
+                 F.count_distinct("title").alias("n_titles"),
+                 F.count_distinct("date").alias("n_dates"),
+                 F.count_distinct("tasks").alias("n_task_lists"))
+            .where(F.col("n_versions") > 1))
+
+
 def shared_titles(raw_papers: DataFrame) -> DataFrame:
     """Titles (exact text) carried by at least two distinct paper URLs."""
     return (raw_papers.groupBy("title").agg(F.count_distinct("paper_url").alias("n_papers"))
@@ -153,3 +170,7 @@ DANGLING_LINKS_SQL = (
     "SELECT paper_url, count(*) AS n_links, count(DISTINCT repo_url) AS n_repos "
     "FROM links_between_papers_and_code l WHERE paper_url IS NOT NULL AND NOT EXISTS "
     "(SELECT 1 FROM papers_with_abstracts p WHERE p.paper_url = l.paper_url) GROUP BY paper_url")
+PAPER_REVISIONS_SQL = (
+    "SELECT paper_url, count(DISTINCT p) AS n_versions, count(DISTINCT title) AS n_titles, "
+    "count(DISTINCT date) AS n_dates, count(DISTINCT tasks) AS n_task_lists "
+    "FROM papers_with_abstracts p GROUP BY paper_url HAVING count(DISTINCT p) > 1")

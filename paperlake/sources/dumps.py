@@ -182,7 +182,7 @@ def _text_list_ok_sql(field: str) -> str:
             "['ARRAY', 'OBJECT']), false))")
 
 
-def _checks_sql(schema: T.StructType) -> str:
+def _kinds_ok_sql(schema: T.StructType) -> str:
     parts = []
     for f in schema.fields:
         t = f.dataType
@@ -206,7 +206,7 @@ def _checks_sql(schema: T.StructType) -> str:
 RECORD_STATUS_SQL = (
     "SELECT record_id, dump, dumped_at, arrived_at, body, CASE "
     "WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN 'malformed' "
-    + "".join(f"WHEN dump = '{d}' AND NOT ({_checks_sql(s)}) THEN 'mistyped' "
+    + "".join(f"WHEN dump = '{d}' AND NOT ({_kinds_ok_sql(s)}) THEN 'mistyped' "
               for d, s in DUMP_SCHEMAS.items())
     + "WHEN dump NOT IN (" + ", ".join(f"'{d}'" for d in DUMP_SCHEMAS) + ") THEN 'mistyped' "
     "ELSE 'landed' END AS status FROM dump_records")

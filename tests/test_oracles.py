@@ -86,6 +86,8 @@ PAIRS = {
     "coauthor_components": graphs.COAUTHOR_COMPONENTS_SQL,
     "task_graph_components": graphs.TASK_GRAPH_COMPONENTS_SQL,
     "dedupe_papers": graphs.DEDUPE_PAPERS_SQL,
+    "paper_revisions": quality.PAPER_REVISIONS_SQL,
+    "methods_by_year": methods.METHODS_BY_YEAR_SQL,
 }
 
 # The pipelines write whole lakes; they are compared on the small catalogue only.
