@@ -36,6 +36,7 @@ def hot_repositories(links: DataFrame, k: int = 20) -> DataFrame:
                      F.count(F.lit(1)).alias("n_links")))
     order = [F.col("n_papers").desc(), F.col("repo_url").asc()]
     top = per_repo.orderBy(*order).limit(k)
+    # The window sees only the k rows the top-k sort kept, so one partition is enough.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "repo_url", "n_papers", "n_links")
 

@@ -55,7 +55,7 @@ def land_dumps(spark: SparkSession, records: DataFrame, lake: str,
         return []
     todo = records.where(F.col("dump").isin(*wanted))
     staging = f"{z['staging']}/run-{uuid.uuid4().hex[:12]}"
-    dumps.classify_records(todo).write.mode("overwrite").parquet(staging)
+    dumps.for_staging(dumps.classify_records(todo)).write.mode("overwrite").parquet(staging)
     classified = spark.read.parquet(staging)
 
     def land(dump: str) -> None:

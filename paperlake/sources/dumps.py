@@ -148,6 +148,15 @@ def land_records(classified: DataFrame, dump: str) -> DataFrame:
             .select(*typed, extra_json.alias(EXTRA_FIELDS)))
 
 
+def for_staging(classified: DataFrame) -> DataFrame:
+    """Classified records as staged between steps: the text is kept only for rejects.
+
+    Landed records travel as their parsed variant alone; only quarantined
+    records need their original text, so staging stores it once for them.
+    """
+    return classified.withColumn("body", F.when(F.col("status") != "landed", F.col("body")))
+
+
 def quarantine_records(classified: DataFrame) -> DataFrame:
     """Rejected records with their reason and original text."""
     return (classified.where(F.col("status") != "landed")

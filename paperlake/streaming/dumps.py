@@ -85,7 +85,7 @@ def start_ingest_stream(records: DataFrame, lake: str, checkpoint: str,
     def land(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         staging = _batch_path(paths["staging"], batch_id)
-        dumps.classify_records(batch).write.mode("overwrite").parquet(staging)
+        dumps.for_staging(dumps.classify_records(batch)).write.mode("overwrite").parquet(staging)
         classified = spark.read.parquet(staging)
         for dump in DUMP_SCHEMAS:
             raw_root = f"{paths['raw']}/{table_name(dump)}.parquet"
