@@ -375,7 +375,9 @@ def late_records(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     query = dump_streams.start_late_records_stream(
         _dump_records_stream(spark, catalogue_dir), f"{work}/late", f"{work}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{work}/late").drop("batch_id")
+    return dump_streams.read_sink(
+        spark, f"{work}/late", "record_id bigint, dump string, dumped_at timestamp_ntz, "
+        "arrived_at timestamp_ntz, delay_hours bigint").drop("batch_id")
 
 
 def weekly_snapshot_changes(spark: SparkSession, catalogue_dir: str) -> DataFrame:

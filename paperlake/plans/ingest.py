@@ -89,24 +89,31 @@ def ingest_dumps(spark: SparkSession, records: DataFrame, lake: str,
     return read_lake_statuses(spark, lake)
 
 
-def read_lake_statuses(spark: SparkSession, lake: str) -> DataFrame:
-    z = zones(lake)
-    parts = [read_lake_table(spark, z["status"], n) for n in list_zone_tables(spark, z["status"])]
+STATUS_SCHEMA = "record_id bigint, dump string, dumped_at timestamp_ntz, status string"
+REPORT_SCHEMA = "dump string, landed_rows bigint, rejected_rows bigint"
+
+
+def _union_or_empty(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], schema)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def read_lake_statuses(spark: SparkSession, lake: str) -> DataFrame:
+    z = zones(lake)
+    parts = [read_lake_table(spark, z["status"], n) for n in list_zone_tables(spark, z["status"])]
+    return _union_or_empty(spark, parts, STATUS_SCHEMA)
+
+
 def ingest_report(spark: SparkSession, lake: str) -> DataFrame:
     """Per dump: landed and rejected record counts of the last landing."""
     z = zones(lake)
     names = [table_name(d) for d in DUMP_SCHEMAS if is_complete(spark, z["raw"], table_name(d))]
     parts = [read_lake_table(spark, z["report"], n) for n in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return _union_or_empty(spark, parts, REPORT_SCHEMA)
 
 
 # DuckDB oracle: the status of every staged record.

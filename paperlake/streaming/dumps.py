@@ -56,6 +56,13 @@ def dump_record_stream(spark: SparkSession, landing_dir: str,
     return reader.parquet(f"{landing_dir.rstrip('/')}/{pattern}")
 
 
+def read_sink(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All micro-batch outputs of a sink; an empty table before the first batch."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema + ", batch_id int")
+    return spark.read.parquet(root)
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
@@ -101,8 +108,9 @@ def start_ingest_stream(records: DataFrame, lake: str, checkpoint: str,
 
 def read_ingest_statuses(spark: SparkSession, lake: str) -> DataFrame:
     """Status of every record landed so far (one row per record)."""
-    return (spark.read.parquet(ingest_stream_paths(lake)["status"])
-            .select("record_id", "dump", "dumped_at", "status"))
+    statuses = read_sink(spark, ingest_stream_paths(lake)["status"],
+                         "record_id bigint, dump string, dumped_at timestamp_ntz, status string")
+    return statuses.select("record_id", "dump", "dumped_at", "status")
 
 
 # Weekly task counts.
@@ -152,7 +160,7 @@ def start_weekly_task_counts_stream(records: DataFrame, output: str, checkpoint:
 
 def read_latest_counts(spark: SparkSession, output: str) -> DataFrame:
     """Final count per (week, task): the value written by the latest micro-batch."""
-    changes = spark.read.parquet(output)
+    changes = read_sink(spark, output, "week timestamp_ntz, task string, n_records bigint")
     return (changes.groupBy("week", "task")
             .agg(F.max_by("n_records", "batch_id").alias("n_records")))
 
@@ -194,11 +202,20 @@ def _complete_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(out)
 
 
-def read_current_papers(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete version of the current-papers table (older than ``before``)."""
+CURRENT_PAPERS_SCHEMA = ("paper_url string, title string, date timestamp_ntz, "
+                         "dumped_at timestamp_ntz, record_id bigint")
+
+
+def read_current_papers(spark: SparkSession, table: str, before: int | None = None,
+                        empty_if_none: bool = True) -> DataFrame | None:
+    """The newest complete version of the current-papers table (older than ``before``).
+
+    Before any version exists it is an empty table, or ``None`` when
+    ``empty_if_none`` is false.
+    """
     versions = [v for v in _complete_versions(spark, table) if before is None or v < before]
     if not versions:
-        return None
+        return spark.createDataFrame([], CURRENT_PAPERS_SCHEMA) if empty_if_none else None
     return spark.read.parquet(f"{table.rstrip('/')}/version={versions[-1]}")
 
 
@@ -214,7 +231,7 @@ def start_latest_papers_stream(records: DataFrame, table: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         incoming = paper_versions(batch)
-        current = read_current_papers(spark, table, before=batch_id)
+        current = read_current_papers(spark, table, before=batch_id, empty_if_none=False)
         merged = incoming if current is None else current.unionByName(incoming)
         newest_per_paper(merged).write.mode("overwrite").parquet(f"{table.rstrip('/')}/version={batch_id}")
 

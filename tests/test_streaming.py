@@ -69,3 +69,19 @@ def test_weekly_counts_and_latest_papers(spark, scratch):
 def test_late_records(spark):
     late = {r.record_id: r.delay_hours for r in S.late_records(R.frame(spark)).collect()}
     assert late == {18: 14 * 24 + 30, 19: 14 * 24 + 31}
+
+
+def test_streams_over_an_empty_landing_folder(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    land(spark, landing, "01", [])
+    lake, counts, latest = (os.path.join(scratch, n) for n in ("lake", "counts", "latest"))
+    S.start_ingest_stream(S.dump_record_stream(spark, landing), lake,
+                          os.path.join(scratch, "c0")).awaitTermination()
+    S.start_weekly_task_counts_stream(S.dump_record_stream(spark, landing), counts,
+                                      os.path.join(scratch, "c1")).awaitTermination()
+    S.start_latest_papers_stream(S.dump_record_stream(spark, landing), latest,
+                                 os.path.join(scratch, "c2")).awaitTermination()
+    assert S.read_ingest_statuses(spark, lake).count() == 0
+    assert S.read_latest_counts(spark, counts).count() == 0
+    assert S.read_current_papers(spark, latest).count() == 0
