@@ -111,10 +111,17 @@ def mistyped_fields(record: Column, schema: T.StructType) -> Column:
 
 
 def parse_record(body: Column) -> Column:
-    """The record as a variant, or null when the text is not one complete JSON object."""
-    parsed = F.try_parse_json(body)
+    """The record as a variant, or null when the text is not exactly one complete JSON object.
+
+    The text is parsed wrapped in brackets: two objects back to back then no
+    longer parse, and a second element shows up as a second array entry, so
+    only text holding one object alone yields a record.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    first = F.try_variant_get(wrapped, "$[0]", "variant")
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
     framed = body.rlike(_JSON_OBJECT_FRAME)
-    return F.when(framed & _kind(parsed).startswith("OBJECT"), parsed)
+    return F.when(framed & single & _kind(first).startswith("OBJECT"), first)
 
 
 def classify_records(records: DataFrame) -> DataFrame:

@@ -58,6 +58,9 @@ RECORDS = [
     # An old version of p1 arriving late must not replace the newer one.
     (19, PAPERS, W1, W3 + 31 * HOUR, paper("p1", title="T-old"), "landed"),
     (20, LINKS, W2, W2 + HOUR, link("p1", "r2", official=False), "landed"),
+    (21, LINKS, W2, W2 + HOUR, link("p2", "r3") + link("p2", "r4"), "malformed"),
+    (22, LINKS, W2, W2 + HOUR, link("p2", "r5") + ", " + link("p2", "r6"), "malformed"),
+    (23, DATASETS, W2, W2 + HOUR, "", "malformed"),
 ]
 
 SCHEMA = ("record_id bigint, dump string, dumped_at timestamp_ntz, arrived_at timestamp_ntz, "

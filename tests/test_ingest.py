@@ -43,9 +43,9 @@ def test_ingest_lake_and_reruns(spark, scratch):
     assert read_lake_table(spark, z["raw"], "papers_with_abstracts").count() == landed
     processed = read_lake_table(spark, z["processed"], "papers_with_abstracts")
     assert processed.columns[-1] == "date" and "extra_fields" not in processed.columns
-    assert read_lake_table(spark, z["quarantine"], "datasets").count() == 3
+    assert read_lake_table(spark, z["quarantine"], "datasets").count() == 4
     report = {r.dump: (r.landed_rows, r.rejected_rows) for r in ingest_report(spark, lake).collect()}
-    assert report == {R.PAPERS: (landed, 5), R.LINKS: (2, 1), R.DATASETS: (1, 3)}
+    assert report == {R.PAPERS: (landed, 5), R.LINKS: (2, 3), R.DATASETS: (1, 4)}
 
     # A restart skips complete tables without rewriting them.
     raw_papers = os.path.join(z["raw"], "papers_with_abstracts.parquet")
