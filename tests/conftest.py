@@ -18,6 +18,7 @@ def spark():
                # A non-UTC zone shows that no result depends on the session zone.
                .config("spark.sql.session.timeZone", "America/Los_Angeles")
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+               .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session

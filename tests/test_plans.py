@@ -13,7 +13,12 @@ from paperlake.operators import analyses
 from paperlake.operators.curate import MissingColumnsError
 from paperlake.plans.lake import curate_lake
 from paperlake.plans.warehouse import build_warehouse, write_partitioned_marts
-from paperlake.sources.lake import read_lake_table, read_warehouse_table, write_lake_table
+from paperlake.sources.lake import (
+    read_lake_table,
+    read_warehouse_table,
+    write_lake_table,
+    write_warehouse_table,
+)
 
 AS_OF = dt.date(2023, 1, 1)
 
@@ -93,3 +98,12 @@ def test_no_python_evaluation(spark, small_dir, name):
     df = getattr(jobs, name)(spark, small_dir)
     plan = plan_text(df)
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_catalog_warehouse_round_trip(spark, small_dir):
+    mart = jobs.papers_proceedings(spark, small_dir)
+    name = write_warehouse_table(mart, "catalog:default", "papers_proceedings_check")
+    assert name == "default.papers_proceedings_check"
+    write_warehouse_table(mart.limit(3), "catalog:default", "papers_proceedings_check")
+    back = read_warehouse_table(spark, "catalog:default", "papers_proceedings_check")
+    assert back.count() == 3 and back.columns == ["title", "proceeding", "date"]
