@@ -1,9 +1,6 @@
 """Connected components against a union-find brute force."""
 
 import datetime as dt
-import os
-
-from pyspark.sql import functions as F
 
 from paperlake import jobs
 from paperlake.operators import graphs

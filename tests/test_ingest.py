@@ -4,7 +4,6 @@ import glob
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from paperlake.plans.ingest import ingest_dumps, ingest_report, land_dumps, zones
 from paperlake.sources import dumps

@@ -5,7 +5,6 @@ import os
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from paperlake import jobs
 from paperlake.config import CATALOGUE_TABLES

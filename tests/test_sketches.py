@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from paperlake import jobs
 from paperlake.config import DEFAULT_AS_OF
-from paperlake.operators import analyses, marts
+from paperlake.operators import marts
 
 
 def test_approx_papers_per_framework(spark, data_root):
