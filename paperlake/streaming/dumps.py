@@ -35,12 +35,14 @@ from paperlake.sources import dumps
 from paperlake.sources.lake import path_exists
 
 PAPERS_DUMP = "papers-with-abstracts"
-RECORD_SCHEMA = T.StructType([T.StructField(f.name, f.dataType, True)
-                              for f in (T.StructField("record_id", T.LongType()),
-                                        T.StructField("dump", T.StringType()),
-                                        T.StructField("dumped_at", T.TimestampNTZType()),
-                                        T.StructField("arrived_at", T.TimestampNTZType()),
-                                        T.StructField("body", T.StringType()))])
+# Staged records as read from landing files (a file source reads every column as nullable).
+RECORD_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("dump", T.StringType()),
+    T.StructField("dumped_at", T.TimestampNTZType()),
+    T.StructField("arrived_at", T.TimestampNTZType()),
+    T.StructField("body", T.StringType()),
+])
 LATE_AFTER_HOURS = 24
 LATENESS_ALLOWED = "6 weeks"
 
