@@ -41,13 +41,20 @@ def word_tokens(text: Column) -> Column:
     return F.filter(words, lambda w: w != "")
 
 
-def word_ngrams(tokens: Column, max_n: int) -> Column:
-    """Every run of 1 to ``max_n`` consecutive tokens, joined by single spaces."""
+def word_ngrams(tokens: Column, max_n: int, first_words: list[str] | None = None) -> Column:
+    """Every run of 1 to ``max_n`` consecutive tokens, joined by single spaces.
+
+    With ``first_words``, only runs starting with one of those words are made
+    (Spark evaluates the membership test against a hash set).
+    """
     size = F.array_size(tokens)
+    starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)))
+    if first_words is not None:
+        starts = F.filter(starts, lambda i: F.element_at(tokens, i).isin(*first_words))
+    lengths = F.sequence(F.lit(1), F.lit(max_n))
     return F.flatten(F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(max_n), F.greatest(size, F.lit(1)))),
-        lambda n: F.transform(F.sequence(F.lit(1), F.greatest(size - n + 1, F.lit(1))),
-                              lambda i: F.array_join(F.slice(tokens, i, n), " "))))
+        starts, lambda i: F.transform(F.filter(lengths, lambda n: i + n - 1 <= size),
+                                      lambda n: F.array_join(F.slice(tokens, i, n), " "))))
 
 
 def _documents(papers: DataFrame) -> DataFrame:
@@ -64,9 +71,14 @@ def _phrase_hits(docs: DataFrame, lexicon: DataFrame, max_n: int, key: str,
     within ``BROADCAST_LEXICON_ROWS``; otherwise both sides are shuffled on
     the phrase. The n-grams are never broadcast.
     """
-    grams = (docs.select(key, F.explode(F.array_distinct(word_ngrams(F.col("tokens"), max_n)))
-                         .alias("phrase")))
-    if lexicon_rows <= BROADCAST_LEXICON_ROWS:
+    small = lexicon_rows <= BROADCAST_LEXICON_ROWS
+    # A phrase can only match where its first word stands; when the lexicon is
+    # small enough to ship, only those positions start n-grams.
+    first_words = ([r[0] for r in lexicon.select(F.split("phrase", " ").getItem(0)).distinct()
+                    .collect()] if small else None)
+    grams = (docs.select(key, F.explode(F.array_distinct(
+        word_ngrams(F.col("tokens"), max_n, first_words))).alias("phrase")))
+    if small:
         joined = grams.join(F.broadcast(lexicon), "phrase")
     else:
         joined = grams.hint("merge").join(lexicon, "phrase")
