@@ -11,8 +11,10 @@ title or abstract.
 
 Matching is an equi-join of each paper's word n-grams with the label phrases,
 so it runs as ordinary shuffles over whole texts: no text is cut, no paper
-is compared with every label, and nothing passes through Spark's driver except
-the longest label length.
+is compared with every label. Only small, bounded values pass through
+Spark's driver: the longest phrase length, the lexicon's size and, when that
+size is within ``BROADCAST_LEXICON_ROWS``, the words that begin a phrase, so
+n-grams are only made where a phrase can start.
 """
 
 from __future__ import annotations
