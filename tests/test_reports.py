@@ -5,6 +5,7 @@ import os
 from collections import defaultdict
 
 import pandas as pd
+import pytest
 
 from paperlake import jobs
 from paperlake.operators import leaderboards, snapshots
@@ -46,6 +47,28 @@ def test_snapshot_changes_ignore_layout(spark):
     assert [r.record_id for r in snapshots.weekly_snapshot_changes(df).collect()] == [3]
 
 
+@pytest.mark.parametrize("block_rows", [1, 2, 5, snapshots.VERSION_BLOCK_ROWS])
+def test_snapshot_changes_of_a_hot_key(spark, block_rows):
+    # Made-up records: one paper re-dumped 60 times over three weeks, out of id order,
+    # with runs of equal content, next to a quiet key and a negative record id.
+    rows, want, last = [], [], None
+    for i in range(60):
+        week = (R.W1, R.W2, R.W3)[i // 20]
+        rid = (37 * i) % 61 + (i // 20) * 100 - 5
+        title = "t%d" % (i // 4)
+        rows.append((rid, R.PAPERS, week, week, '{"paper_url": "hot", "title": "%s"}' % title))
+    for rid, _, week, _, body in sorted(rows, key=lambda r: (r[2], r[0])):
+        if last is not None and body != last:
+            want.append((R.PAPERS, "hot", week, rid))
+        last = body
+    rows += [(1000, R.PAPERS, R.W1, R.W1, '{"paper_url": "quiet", "title": "a"}'),
+             (1001, R.PAPERS, R.W3, R.W3, '{"paper_url": "quiet", "title": "b"}')]
+    want.append((R.PAPERS, "quiet", R.W3, 1001))
+    df = spark.createDataFrame(rows, R.SCHEMA)
+    got = [tuple(r) for r in snapshots.weekly_snapshot_changes(df, block_rows).collect()]
+    assert sorted(got) == sorted(want)
+
+
 def test_best_results_match_brute_force(spark, small_dir):
     flat = [r.asDict() for r in jobs.flatten_evaluation_results(spark, small_dir).collect()]
     groups = defaultdict(list)
