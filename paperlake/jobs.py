@@ -179,6 +179,15 @@ def label_variant_report(spark: SparkSession, catalogue_dir: str) -> DataFrame:
                                         raw(spark, catalogue_dir, "datasets"))
 
 
+def dataset_variant_report(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return quality.dataset_variant_report(raw(spark, catalogue_dir, "datasets"),
+                                          raw(spark, catalogue_dir, "evaluation_tables"))
+
+
+def link_flag_consistency(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return quality.link_flag_consistency(raw(spark, catalogue_dir, "links_between_papers_and_code"))
+
+
 def multi_task_papers(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     return quality.multi_task_papers(raw(spark, catalogue_dir, "papers_with_abstracts"))
 

@@ -2,8 +2,9 @@
 
 They watch what the weekly dumps deliver before any cleaning: malformed
 identifiers, unreadable dates, repeated or revised records, titles shared by
-several papers, label spellings that the normalisation merges, and links to
-papers the catalogue lacks.
+several papers, label and dataset-name spellings that the normalisation
+merges, links to papers the catalogue lacks, and link flags that are missing
+or contradict each other.
 """
 
 from __future__ import annotations
@@ -94,22 +95,41 @@ def venue_lookup(raw_papers: DataFrame) -> DataFrame:
             .select("proceeding", strip_venue_suffix("proceeding").alias("venue"), "n_rows"))
 
 
-def label_variant_report(raw_papers: DataFrame, raw_datasets: DataFrame) -> DataFrame:
-    """Normalised task labels reached from two or more raw spellings.
+def _merged_spellings(raw: DataFrame, label: str) -> DataFrame:
+    """Normalised labels reached from two or more distinct raw spellings of column ``raw``.
 
     Raw spellings are counted first (a map-side partial aggregation folds the
     repeats), and only the distinct spellings are normalised and regrouped.
     """
-    paper_labels = raw_papers.select(F.explode("tasks").alias("raw"))
-    dataset_labels = raw_datasets.select(F.explode(pluck_field("tasks", "task")).alias("raw"))
-    spellings = (paper_labels.unionByName(dataset_labels).where(F.col("raw").isNotNull())
+    spellings = (raw.where(F.col("raw").isNotNull())
                  .groupBy("raw").agg(F.count(F.lit(1)).alias("n")))
-    return (spellings.select(normalize_label("raw").alias("task"), "n")
-            .groupBy("task")
+    return (spellings.select(normalize_label("raw").alias(label), "n")
+            .groupBy(label)
             .agg(F.count(F.lit(1)).alias("n_spellings"), F.sum("n").cast("bigint").alias("n_occurrences"))
             .where(F.col("n_spellings") >= 2))
 
 
+def label_variant_report(raw_papers: DataFrame, raw_datasets: DataFrame) -> DataFrame:
+    """Normalised task labels reached from two or more raw spellings."""
+    paper_labels = raw_papers.select(F.explode("tasks").alias("raw"))
+    dataset_labels = raw_datasets.select(F.explode(pluck_field("tasks", "task")).alias("raw"))
+    return _merged_spellings(paper_labels.unionByName(dataset_labels), "task")
+
+
+def dataset_variant_report(raw_datasets: DataFrame, raw_evaluations: DataFrame) -> DataFrame:
+    """Dataset names reached from two or more raw spellings under the label normalisation.
+
+    Spellings come from the dataset catalogue (each dataset's name and its listed
+    variants) and from the leaderboards (the dataset of every evaluation table),
+    so the report shows which names the catalogue and the leaderboards would
+    merge if dataset names were normalised like task labels.
+    """
+    names = raw_datasets.select(F.col("name").alias("raw"))
+    variants = raw_datasets.select(F.explode("variants").alias("raw"))
+    boards = raw_evaluations.select(F.explode(pluck_field("datasets", "dataset")).alias("raw"))
+    return _merged_spellings(names.unionByName(variants).unionByName(boards), "dataset")
+
+
 def multi_task_papers(raw_papers: DataFrame) -> DataFrame:
     """Raw rows listing more than one task, counting raw elements as they are."""
     return (raw_papers.select("paper_url", "title", F.array_size("tasks").alias("n_tasks"))
@@ -128,6 +148,24 @@ def dangling_links(raw_papers: DataFrame, raw_links: DataFrame) -> DataFrame:
     return per_url.join(known, "paper_url", "left_anti")
 
 
+def link_flag_consistency(raw_links: DataFrame) -> DataFrame:
+    """Per framework (null kept as its own group): links, links missing any of the three
+    flags, and official links that neither the paper nor the repository mentions.
+
+    An official repository is one its paper's authors published, so it is
+    expected to be mentioned in the paper or to name the paper itself.
+    """
+    missing = F.lit(False)
+    for flag in ("is_official", "mentioned_in_paper", "mentioned_in_github"):
+        missing = missing | F.col(flag).isNull()
+    unmentioned = (F.col("is_official") & ~F.col("mentioned_in_paper")
+                   & ~F.col("mentioned_in_github"))
+    return (raw_links.groupBy("framework")
+            .agg(F.count(F.lit(1)).alias("n_links"),
+                 F.count(F.when(missing, 1)).alias("n_missing_flags"),
+                 F.count(F.when(unmentioned, 1)).alias("n_official_unmentioned")))
+
+
 # DuckDB oracles over the raw tables.
 ARXIV_ID_CHECK_SQL = (
     "SELECT paper_url, arxiv_id, CASE "
@@ -163,6 +201,19 @@ LABEL_VARIANT_REPORT_SQL = (
     f"SELECT {label_sql('raw')} AS task, count(DISTINCT raw) AS n_spellings, "
     "count(*) AS n_occurrences FROM raw WHERE raw IS NOT NULL GROUP BY 1 "
     "HAVING count(DISTINCT raw) >= 2")
+DATASET_VARIANT_REPORT_SQL = (
+    "WITH raw AS (SELECT name AS raw FROM datasets UNION ALL "
+    "SELECT unnest(variants) FROM datasets UNION ALL "
+    "SELECT d.dataset FROM (SELECT unnest(datasets) AS d FROM evaluation_tables)) "
+    f"SELECT {label_sql('raw')} AS dataset, count(DISTINCT raw) AS n_spellings, "
+    "count(*) AS n_occurrences FROM raw WHERE raw IS NOT NULL GROUP BY 1 "
+    "HAVING count(DISTINCT raw) >= 2")
+LINK_FLAG_CONSISTENCY_SQL = (
+    "SELECT framework, count(*) AS n_links, "
+    "count(*) FILTER (WHERE is_official IS NULL OR mentioned_in_paper IS NULL "
+    "OR mentioned_in_github IS NULL) AS n_missing_flags, "
+    "count(*) FILTER (WHERE is_official AND NOT mentioned_in_paper AND NOT mentioned_in_github) "
+    "AS n_official_unmentioned FROM links_between_papers_and_code GROUP BY framework")
 MULTI_TASK_PAPERS_SQL = (
     "SELECT paper_url, title, CAST(len(tasks) AS INTEGER) AS n_tasks FROM papers_with_abstracts "
     "WHERE len(tasks) > 1")

@@ -88,6 +88,8 @@ PAIRS = {
     "dedupe_papers": graphs.DEDUPE_PAPERS_SQL,
     "paper_revisions": quality.PAPER_REVISIONS_SQL,
     "methods_by_year": methods.METHODS_BY_YEAR_SQL,
+    "dataset_variant_report": quality.DATASET_VARIANT_REPORT_SQL,
+    "link_flag_consistency": quality.LINK_FLAG_CONSISTENCY_SQL,
 }
 
 # The pipelines write whole lakes; they are compared on the small catalogue only.
