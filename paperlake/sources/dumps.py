@@ -113,15 +113,22 @@ def mistyped_fields(record: Column, schema: T.StructType) -> Column:
 def parse_record(body: Column) -> Column:
     """The record as a variant, or null when the text is not exactly one complete JSON object.
 
-    The text is parsed wrapped in brackets: two objects back to back then no
-    longer parse, and a second element shows up as a second array entry, so
-    only text holding one object alone yields a record.
+    The text is parsed as the first element of a two-element array whose second
+    element is a seal, the 64-bit hash of the text itself. Spark's parser stops
+    after the first complete value, so text that ends the array early (as in
+    ``{..}] x [{..}``) leaves the seal unread; objects back to back no longer
+    parse; and anything after the object shows up as extra elements. Only text
+    holding one object alone yields the array ``[object, seal]``; forging that
+    would take text that contains its own hash.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    seal = F.xxhash64(body)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal.cast("string"),
+                                        F.lit("]")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    sealed = ((F.try_variant_get(wrapped, "$[1]", "bigint") == seal)
+              & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
     framed = body.rlike(_JSON_OBJECT_FRAME)
-    return F.when(framed & single & _kind(first).startswith("OBJECT"), first)
+    return F.when(framed & sealed & _kind(first).startswith("OBJECT"), first)
 
 
 def classify_records(records: DataFrame) -> DataFrame:

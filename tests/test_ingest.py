@@ -16,6 +16,19 @@ def test_statuses(spark):
     assert got == {r[0]: r[5] for r in R.RECORDS}
 
 
+def test_framing_tricks_are_malformed(spark):
+    # Made-up bodies: one object, then texts that hold more than one value or close early.
+    one = '{"paper_url": "p1", "title": "t"}'
+    bodies = {1: one, 2: one + "] x [" + one, 3: one + "],[" + one, 4: one + ", 0",
+              5: one + ",0],[" + one, 6: one + one, 7: " \n" + one + "\t", 8: "[" + one + "]",
+              9: one + "]", 10: "{}"}
+    rows = [(i, R.PAPERS, R.W1, R.W1, b) for i, b in bodies.items()]
+    got = {r.record_id: r.status for r in dumps.classify_records(spark.createDataFrame(rows, R.SCHEMA))
+           .collect()}
+    assert got == {1: "landed", 2: "malformed", 3: "malformed", 4: "malformed", 5: "malformed",
+                   6: "malformed", 7: "landed", 8: "malformed", 9: "malformed", 10: "landed"}
+
+
 def test_landing_types_and_extra_fields(spark):
     classified = dumps.classify_records(R.frame(spark))
     papers = {r.paper_url: r for r in dumps.land_records(classified, R.PAPERS).collect()}
