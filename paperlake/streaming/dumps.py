@@ -190,7 +190,9 @@ def newest_per_paper(versions: DataFrame) -> DataFrame:
 
 
 # Buckets of the current-papers table; a micro-batch rewrites only the buckets it touches.
-CURRENT_PAPERS_BUCKETS = 256
+# Fixed for the life of a table: raise it for large tables, where a bucket should stay
+# within a few write tasks and small micro-batches should touch few buckets.
+CURRENT_PAPERS_BUCKETS = 64
 
 
 def paper_bucket(paper_url: Column, buckets: int = CURRENT_PAPERS_BUCKETS) -> Column:
