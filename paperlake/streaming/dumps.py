@@ -181,12 +181,16 @@ def paper_versions(records: DataFrame) -> DataFrame:
             .where(F.col("paper_url").isNotNull()))
 
 
-def newest_per_paper(versions: DataFrame) -> DataFrame:
-    """Keep, per paper URL, the version with the latest dump, then the largest record id."""
+def newest_per_paper(versions: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Keep, per paper URL, the version with the latest dump, then the largest record id.
+
+    ``keep`` names columns that depend only on the paper URL, grouped on alongside it.
+    """
+    keep = keep or []
     order: Column = F.struct("dumped_at", "record_id")
     newest = F.max_by(F.struct("title", "date", "dumped_at", "record_id"), order)
-    return (versions.groupBy("paper_url").agg(newest.alias("v"))
-            .select("paper_url", "v.title", "v.date", "v.dumped_at", "v.record_id"))
+    return (versions.groupBy(*keep, "paper_url").agg(newest.alias("v"))
+            .select("paper_url", "v.title", "v.date", "v.dumped_at", "v.record_id", *keep))
 
 
 # Buckets of the current-papers table; a micro-batch rewrites only the buckets it touches.
@@ -273,16 +277,19 @@ def start_latest_papers_stream(records: DataFrame, table: str, checkpoint: str,
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = paper_versions(batch).withColumn("bucket", paper_bucket(F.col("paper_url"),
-                                                                           buckets)).persist()
+        # One row per paper first: a paper re-sent many times is folded map-side.
+        incoming = (newest_per_paper(paper_versions(batch))
+                    .withColumn("bucket", paper_bucket(F.col("paper_url"), buckets)).persist())
         try:
             touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
             if not touched:
                 return
-            current = _read_buckets(spark, table, _current_paths(spark, table, batch_id, touched))
-            merged = newest_per_paper(current.unionByName(incoming.drop("bucket")))
-            (merged.withColumn("bucket", paper_bucket(F.col("paper_url"), buckets))
-             .hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
+            current = (_read_buckets(spark, table, _current_paths(spark, table, batch_id, touched))
+                       .withColumn("bucket", paper_bucket(F.col("paper_url"), buckets)))
+            # One shuffle by bucket serves both the per-paper merge and the bucketed write.
+            merged = (newest_per_paper(current.unionByName(incoming).repartition("bucket"),
+                                       keep=["bucket"]))
+            (merged.write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{table.rstrip('/')}/version={batch_id}"))
         finally:
             incoming.unpersist()
