@@ -132,8 +132,14 @@ def parse_record(body: Column) -> Column:
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Add ``record`` (variant), ``status`` and ``reason`` to staged dump records."""
-    parsed = records.withColumn("record", parse_record(F.col("body")))
+    """Add ``record`` (variant), ``status`` and ``reason`` to staged dump records.
+
+    The record is produced by a one-element ``explode``: filters on the status
+    (which reads the record once per schema field) then stay above it instead
+    of being pushed below with the parse inlined into every field check, so
+    each body is parsed once.
+    """
+    parsed = records.select("*", F.explode(F.array(parse_record(F.col("body")))).alias("record"))
     bad = F.lit(None).cast("array<string>")
     for dump, schema in DUMP_SCHEMAS.items():
         bad = F.when(F.col("dump") == dump, mistyped_fields(F.col("record"), schema)).otherwise(bad)
