@@ -94,9 +94,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the shared checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """The path of a fresh, unique folder under the shared checkpoint root for one run.
+
+    Spark's writers make the folder on whatever file system the path names.
+    """
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a work table that the calling step wrote and no longer needs."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)

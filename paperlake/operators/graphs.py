@@ -1,14 +1,13 @@
 """Connected components on Spark: collaboration communities, task families, paper clusters.
 
-Components are found by iterated minimum-label propagation with pointer
-jumping. Every node starts with its own name as label; each round a node
-takes the smallest label among itself and its neighbours, then jumps to the
-label of its label. Both steps are a join and a ``min`` aggregation, which
-Spark combines map-side, so a hub node with millions of edges never has its
-neighbourhood gathered in one place. The number of rounds grows with the
-logarithm of the component diameter in practice; each round's labels are
-checkpointed to the shared checkpoint folder so the lineage stays short and
-a lost executor only recomputes one round.
+Components are found by alternating two star steps until nothing changes. In the first,
+every node hands its smallest neighbour to its larger neighbours; in the second, every node
+and its smaller neighbours are tied to the smallest of them. Each step roughly halves the
+distance to a component's smallest node, long chains included, and ends with every node tied
+to that node alone. A step is a ``min`` aggregation, which Spark combines map-side, and a
+join. The aggregated side is written to the shared checkpoint folder and read back, so both
+sides of the join are plain shuffles, and adaptive execution can split the hub that a giant
+component becomes.
 
 Groups (an author list, a shared identifier) are linked as a star from their
 smallest member rather than as all pairs, which keeps the edge count linear
@@ -18,17 +17,17 @@ in the group size while preserving connectivity.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.config import new_work_dir
+from paperlake.config import new_work_dir, remove_work_dir
 from paperlake.functions import collapse_whitespace
 from paperlake.functions.labels import SPACE
 from paperlake.operators.marts import CATALOGUE_SQL
 
-MAX_ROUNDS = 200
 log = logging.getLogger(__name__)
 
 
@@ -48,59 +47,64 @@ def key_edges(rows: DataFrame, node: str, key: str) -> DataFrame:
             .select("src", F.col("node").alias("dst")).distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable from each node, itself included.
 
-    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` and is
-    taken as undirected. Nodes without edges are their own component.
-
-    The edges are persisted once. They are shuffled on ``src`` in every round
-    rather than pre-partitioned, so adaptive execution can split the partition
-    of a hub (an author on a third of all papers) across many tasks. Each
-    round's labels are written as a
-    table under the shared checkpoint folder and read back: that cuts the
-    lineage (a lost executor recomputes one round at most) and computes the
-    round once. A node's previous label travels through the round's ``min``
-    aggregation, so detecting a change is a scan of that table, not a join.
+    ``nodes`` has a ``node`` column; ``edges`` has ``src`` and ``dst`` and is taken as
+    undirected. Nodes without edges are their own component.
+
+    Each step's edges are written as a table under the shared checkpoint folder: a lost
+    executor recomputes one step at most. Tables of earlier steps are removed as soon as the
+    next one stands.
     """
     spark = nodes.sparkSession
     work = new_work_dir(spark, "components")
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = (both.where(F.col("src") != F.col("dst")).distinct()
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        labels = _written(nodes.select("node").unionByName(both.select(F.col("src").alias("node")))
-                          .distinct().withColumn("label", F.col("node")), f"{work}/round-0")
-        for round_no in range(1, max_rounds + 1):
-            # Propagate: the smallest label among a node and its neighbours.
-            offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                       .select(F.col("dst").alias("node"), "label",
-                               F.lit(None).cast("string").alias("before")))
-            own = labels.select("node", "label", F.col("label").alias("before"))
-            step = (own.unionByName(offered).groupBy("node")
-                    .agg(F.min("label").alias("label"), F.max("before").alias("before")))
-            # Jump: take the label of the label when it is smaller.
-            parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-            jumped = _written(step.join(parent, "label", "left")
-                              .select("node", F.least("label", F.coalesce("grand", "label"))
-                                      .alias("label"), "before"),
-                              f"{work}/round-{round_no}")
-            changed = jumped.where(F.col("label") != F.col("before")).limit(1).count()
-            labels = jumped.select("node", "label")
-            log.info("components round %d: %s", round_no, "changed" if changed else "stable")
-            if changed == 0:
-                return labels.select("node", F.col("label").alias("component"))
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    finally:
-        both.unpersist()
+    own = edges.select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("near"))
+    links = _written(own.where("node <> near").distinct(), f"{work}/links-0")
+    before, step = _fingerprint(links), 0
+    while before[0]:
+        for star in (_tie_larger, _tie_smaller):
+            step += 1
+            links = _written(star(links, lambda df, at=step: _written(df, f"{work}/least-{at}")),
+                             f"{work}/links-{step}")
+            remove_work_dir(spark, f"{work}/least-{step}")
+            remove_work_dir(spark, f"{work}/links-{step - 1}")
+        now = _fingerprint(links)
+        log.info("components step %d: %d links", step, now[0])
+        if now == before:
+            break
+        before = now
+    every = nodes.select("node").unionByName(edges.select(F.col("src").alias("node"))).unionByName(
+        edges.select(F.col("dst").alias("node"))).distinct()
+    return every.join(links, "node", "left").select(
+        "node", F.coalesce("near", "node").alias("component"))
+
+
+def _tie_larger(links: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each node's larger neighbours, tied to the smallest of the node and its neighbours."""
+    both = links.unionByName(links.select(F.col("near").alias("node"), F.col("node").alias("near")))
+    least = write(both.groupBy("node").agg(F.least(F.min("near"), "node").alias("least")))
+    return (both.where("near > node").join(least, "node")
+            .select(F.col("near").alias("node"), F.col("least").alias("near")).distinct())
+
+
+def _tie_smaller(links: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each node and its smaller neighbours, tied to the smallest of them."""
+    least = write(links.groupBy("node").agg(F.min("near").alias("least")))
+    return (links.join(least, "node").where("near <> least")
+            .select(F.col("near").alias("node"), F.col("least").alias("near"))
+            .unionByName(least.withColumnRenamed("least", "near")).distinct())
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number and order-free checksum of the links, to see whether a step changed any."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "near").cast("decimal(20,0)"))).first())
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:
-    """Write a round's table to shared storage and continue from the written copy."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write a step's table to shared storage and continue from the written copy."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def with_component_size(components: DataFrame) -> DataFrame:

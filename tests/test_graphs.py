@@ -1,8 +1,12 @@
 """Connected components against a union-find brute force."""
 
 import datetime as dt
+import logging
+
+from pyspark.sql import functions as F
 
 from paperlake import jobs
+from paperlake.config import new_work_dir
 from paperlake.operators import graphs
 from paperlake.schemas import PROCESSED_PAPERS_COLUMNS
 
@@ -63,6 +67,36 @@ def test_components_on_built_rows(spark):
     assert {r.task: r.component for r in fam} == expected_components(lists)
 
 
+def test_long_chain_settles_in_few_steps(spark, caplog):
+    # 1,000 nodes in a row with the two smallest at the ends.
+    names = ["a0"] + [f"n{i:04d}" for i in range(998)] + ["a1"]
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "src string, dst string")
+    with caplog.at_level(logging.INFO, logger=graphs.__name__):
+        got = graphs.connected_components(edges.select(F.col("src").alias("node")), edges)
+    assert {tuple(r) for r in got.collect()} == {(n, "a0") for n in names}
+    assert len(caplog.records) < 20
+
+
+def test_hub_of_a_component_is_split(spark):
+    """The join that meets at a component's smallest node is divided among tasks."""
+    links = graphs._written(spark.range(1, 200_000).selectExpr("id AS node", "0L AS near"),
+                            new_work_dir(spark, "hub") + "/links")
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k"}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        tied = graphs._tie_larger(links, lambda df: graphs._written(df, new_work_dir(spark, "hub") + "/least"))
+        assert tied.count() == 199_999
+        plan = tied._jdf.queryExecution().executedPlan()
+        tied.collect()
+        assert "skew=true" in plan.toString() or "skewed" in plan.toString()
+    finally:
+        for key in small:
+            spark.conf.unset(key)
+
+
 def test_dedupe_clusters_on_built_rows(spark):
     d = dt.datetime(2020, 1, 1)
     rows = [
