@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paperlake.llm import bpe, packing, simhash
+from paperlake.llm import bpe, line_dedup, packing, quality_model, quality_rules, secrets, simhash, topk
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -30,3 +30,23 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.fingerprint_report(table(spark, folder, "documents"))
+
+
+def quality_rules_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality_rules.quality_report(table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    return secrets.secret_report(table(spark, folder, "documents"))
+
+
+def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return line_dedup.cleaned_documents(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return topk.nearest_to_sampled(table(spark, folder, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return quality_model.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))

@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paperlake.llm.bpe import text_blocks
 from paperlake.llm.tables import saved
@@ -58,18 +59,19 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS, seed: int = SEED)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, seed: int = SEED) -> DataFrame:
-    """(doc_id, fingerprint): the SimHash of every whole text as a signed 64-bit number."""
-    id_type = docs.schema["doc_id"].dataType.simpleString()
+    """The rows with ``fingerprint``, the SimHash of their whole text as a signed 64-bit number, for ``text``."""
+    keys = docs.drop("text", "fingerprint").columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_blocks(batch, "text", 4 << 20):
                 codes = np.array([fingerprint(t or "", shingle_words, seed)
                                   for t in rows["text"].to_pylist()], dtype=np.uint64)
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(codes.view(np.int64))],
-                                                 names=["doc_id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([*[rows[k] for k in keys], pa.array(codes.view(np.int64))],
+                                                 names=[*keys, "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {id_type}, fingerprint bigint")
+    schema = T.StructType([*[docs.schema[k] for k in keys], T.StructField("fingerprint", T.LongType())])
+    return docs.select(*keys, "text").mapInArrow(run, schema)
 
 
 class BKTree:
@@ -172,7 +174,7 @@ def links_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs``.
+    """Every row of ``docs`` with ``fingerprint`` and ``component_id`` for its text.
 
     Documents are linked when their fingerprints differ in at most ``max_bits`` bits, and a
     component's id is its smallest doc_id. Rows that repeat a doc_id are fingerprinted each on
@@ -187,7 +189,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                 .groupBy("component").agg(F.min("first").alias("component_id")))
     named = saved(groups.join(smallest, "component")
                   .select(F.col("node").alias("fingerprint"), "component_id"), "fingerprint-groups")
-    return codes.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return codes.join(named, "fingerprint").select(*codes.columns, "component_id")
+
+
+def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The row with the smallest doc_id of each group of near duplicates; columns stay as they are.
+
+    Repeated rows are copies of each other, so one of them stays. Rows without an id come last.
+    """
+    content = F.xxhash64(*[x for c in docs.columns for x in (docs[c], docs[c].isNull())])
+    keyed = docs.withColumn("_row", F.struct(F.col("doc_id").isNull(), "doc_id", content))
+    groups = near_duplicate_groups(keyed.select("doc_id", "_row", "text"), shingle_words, max_bits)
+    first = saved(groups.groupBy("fingerprint", "component_id").agg(F.min("_row").alias("_row"))
+                  .groupBy(F.coalesce("component_id", "fingerprint"), F.col("component_id").isNull())
+                  .agg(F.min("_row").alias("_row")).select("_row"), "group-heads")
+    return keyed.join(first, "_row").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def fingerprint_report(docs: DataFrame) -> DataFrame:

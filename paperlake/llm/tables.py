@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,3 +27,8 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
 def words(text: Column) -> Column:
     """The words of a text: runs of anything but ASCII white space. Null gives none."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE + "+"), lambda w: w != "")
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often the expression names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
