@@ -105,8 +105,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     table = saved(pieces.drop("sequence_id", "offset"), "pieces")
     names = table.columns
     # Row positions in the written files give each row a rank that a repeated task finds again.
-    rows = table.select("*", F.struct(F.col("_metadata.file_path").alias("file"),
-                                      F.expr(f"_metadata.row_index div {BLOCK_ROWS}").alias("block"))
+    rows = table.select("*", F.xxhash64("_metadata.file_path", F.expr(f"_metadata.row_index div {BLOCK_ROWS}"))
                         .alias("_block"), F.col("_metadata.row_index").alias("_row"))
     counts = saved(rows.groupBy("length", "_block").count(), "lengths")
     before = counts.select(
