@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paperlake.llm import bpe, line_dedup, packing, quality_model, quality_rules, secrets, simhash, topk
+from paperlake.llm import bpe, line_dedup, packing, quality_model, quality_rules, secrets, simhash, suffix_dedup, topk
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -50,3 +50,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality_model.quality_scores(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    return suffix_dedup.removal_report(table(spark, folder, "documents"))
