@@ -23,7 +23,7 @@ from paperlake.llm.tables import saved
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
-BLOCK_ROWS = 1 << 16
+BLOCK_ROWS = 1 << 13
 
 
 def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY,
