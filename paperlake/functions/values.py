@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from paperlake.functions.labels import SPACE
 
 # A decimal number, optionally followed by a percent sign or an M (millions).
-METRIC_VALUE = r"^([+-]?(?:\d+(?:\.\d*)?|\.\d+))[%M]?$"
+METRIC_VALUE = r"^([+-]?(?:\d+(?:\.\d*)?|\.\d+))[%M]?\z"
 
 # Preprint identifier: YYMM.NNNN or YYMM.NNNNN.
-ARXIV_ID = r"^\d{4}\.\d{4,5}$"
+ARXIV_ID = r"^\d{4}\.\d{4,5}\z"
 
 
 def metric_number(c: Column | str) -> Column:

@@ -14,9 +14,13 @@ results do not change with the day they run; the pipelines in
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paperlake.config import CATALOGUE_TABLES, DEFAULT_AS_OF, new_work_dir
+from paperlake.functions.dates import parse_catalogue_date
 from paperlake.operators import (
     analyses,
     curate,
@@ -35,6 +39,7 @@ from paperlake.operators import (
 from paperlake.plans import ingest as ingest_plan
 from paperlake.plans import lake as lake_plan
 from paperlake.plans import warehouse as warehouse_plan
+from paperlake.schemas import MART_NAMES
 from paperlake.sources.lake import read_lake_table
 from paperlake.streaming import dumps as dump_streams
 
@@ -205,6 +210,29 @@ def row_at_position(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     return inspect.row_at_position(raw(spark, catalogue_dir, "papers_with_abstracts"))
 
 
+def inspect_tables(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """The first ten rows and the 21st of the raw tables other than papers and of the draft marts."""
+    shown = {"links_between_papers_and_code": ["paper_url", "repo_url", "framework"],
+             "datasets": ["url", "name", "introduced_date"],
+             "evaluation_tables": ["task", "description"], "methods": ["name", "full_name"]}
+    positions = [*range(10), 20]
+    parts = [inspect.rows_at_positions(raw(spark, catalogue_dir, name), name, columns, positions)
+             for name, columns in shown.items()]
+    drafts = exploratory_marts(spark, catalogue_dir)
+    parts += [inspect.rows_at_positions(drafts.where(F.col("mart") == mart), mart, ["name", "value"], positions)
+              for mart in MART_NAMES]
+    return functools.reduce(DataFrame.unionAll, parts)
+
+
+def recover_dates(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Raw dates of papers and datasets, read in American and European order where all else fails."""
+    parts = [raw(spark, catalogue_dir, table).select(
+        F.lit(table).alias("table_name"), F.col(url).alias("url"), F.col(date).alias("raw_date"),
+        parse_catalogue_date(date, ("month/day/year", "day/month/year")).alias("date"))
+        for table, url, date in (("papers_with_abstracts", "paper_url", "date"), ("datasets", "url", "introduced_date"))]
+    return parts[0].unionAll(parts[1])
+
+
 # Implementations.
 
 def implementations_per_paper(spark: SparkSession, catalogue_dir: str) -> DataFrame:

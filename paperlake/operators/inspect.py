@@ -7,7 +7,7 @@ n rows per partition, so no global sort of the table happens.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 INSPECTION_ORDER = ("paper_url", "title", "date")
@@ -30,6 +30,19 @@ def row_at_position(raw_papers: DataFrame, position: int = 20) -> DataFrame:
     return raw_papers.select(*cols).orderBy(*order).offset(position).limit(1)
 
 
+def rows_at_positions(table: DataFrame, name: str, columns: list[str], positions: list[int]) -> DataFrame:
+    """(table_name, position, cells): the rows at zero-based positions when ordered by ``columns``.
+
+    Only as many rows as the last position needs are sorted out of each partition.
+    """
+    order = [F.col(c).asc_nulls_first() for c in columns]
+    first = table.select(*columns).orderBy(*order).limit(max(positions) + 1)
+    number = F.row_number().over(Window.orderBy(*order)) - 1
+    return (first.withColumn("position", number).where(F.col("position").isin(*positions))
+            .select(F.lit(name).alias("table_name"), "position",
+                    F.array(*[F.col(c).cast("string") for c in columns]).alias("cells")))
+
+
 PREVIEW_ROWS_SQL = (
     "SELECT paper_url, title, date FROM papers_with_abstracts "
     "ORDER BY paper_url NULLS FIRST, title NULLS FIRST, date NULLS FIRST LIMIT 10")

@@ -15,6 +15,8 @@ from paperlake.functions import metric_number
 # Metrics where a smaller value is better (matched on the lower-cased name).
 LOWER_IS_BETTER = ("error", "fid", "mae", "mse", "rmse", "perplexity", "params", "loss", "wer",
                    "cer", "latency")
+# Metrics of any size, whose small values are no shares of a whole.
+QUANTITIES = ("fid", "mae", "mse", "rmse", "perplexity", "params", "loss", "latency")
 
 
 def flatten_evaluation_results(evaluation: DataFrame) -> DataFrame:
@@ -37,19 +39,30 @@ def evaluation_first_dataset(evaluation: DataFrame, index: int = 0) -> DataFrame
                              F.array_size(entry.getField("results")).alias("n_results"))
 
 
+def _names(words: tuple[str, ...]) -> str:
+    """Pattern that finds one of the words, whole or in the plural, in a lower-cased metric name."""
+    return "(^|[^a-z0-9])(" + "|".join(words) + ")s?([^a-z0-9]|$)"
+
+
 def metric_direction(metric: F.Column) -> F.Column:
     """'min' for metrics where lower is better, else 'max'."""
-    lowered = F.lower(metric)
-    lower_better = F.lit(False)
-    for word in LOWER_IS_BETTER:
-        lower_better = lower_better | lowered.contains(word)
-    return F.when(lower_better, F.lit("min")).otherwise(F.lit("max"))
+    return F.when(F.lower(metric).rlike(_names(LOWER_IS_BETTER)), F.lit("min")).otherwise(F.lit("max"))
+
+
+def comparable_score(metric: F.Column, value: F.Column, number: F.Column) -> F.Column:
+    """A metric value on one scale: millions written out, and shares as percentages.
+
+    Shares come as 0.8531, 85.31 or 85.3%. Numbers up to one without a sign count as
+    shares, unless the metric measures a quantity such as a latency.
+    """
+    is_share = ~F.lower(metric).rlike(_names(QUANTITIES)) & ~value.contains("%") & (F.abs(number) <= 1)
+    return number * F.when(value.contains("M"), 1e6).when(is_share, 100.0).otherwise(1.0)
 
 
 def leaderboard_best_results(evaluation: DataFrame) -> DataFrame:
     """Best reported result per (task, dataset, metric) over all leaderboard records.
 
-    Only numeric values compete; the direction comes from the metric name.
+    Only numeric values compete, on one scale; the direction comes from the metric name.
     One ``min`` over a struct (cost first, then model name and paper URL)
     picks the winner, ties going to the smallest model name, so it is a single
     aggregation with a map-side partial step and a repeatable answer.
@@ -58,7 +71,8 @@ def leaderboard_best_results(evaluation: DataFrame) -> DataFrame:
             .where(F.col("value_num").isNotNull() & F.col("dataset").isNotNull()
                    & F.col("metric").isNotNull())
             .withColumn("direction", metric_direction(F.col("metric"))))
-    cost = F.when(F.col("direction") == "min", F.col("value_num")).otherwise(-F.col("value_num"))
+    score = comparable_score(F.col("metric"), F.col("value"), F.col("value_num"))
+    cost = F.when(F.col("direction") == "min", score).otherwise(-score)
     candidate = F.struct(cost.alias("cost"), "model_name", "paper_url", "value", "value_num")
     best = (flat.groupBy("task", "dataset", "metric", "direction")
             .agg(F.min(candidate).alias("best"), F.count(F.lit(1)).alias("n_results")))
@@ -124,15 +138,16 @@ LEADERBOARD_DATASETS_IN_CATALOGUE_SQL = (
     "GROUP BY 1) SELECT dataset, n_entries, (SELECT count(DISTINCT url) FROM datasets x "
     "WHERE x.name = n.dataset) AS n_catalogue FROM n")
 
-_DIRECTION_SQL = ("CASE WHEN " + " OR ".join(f"contains(lower(metric), '{w}')" for w in LOWER_IS_BETTER)
-                  + " THEN 'min' ELSE 'max' END")
+_DIRECTION_SQL = f"CASE WHEN regexp_matches(lower(metric), '{_names(LOWER_IS_BETTER)}') THEN 'min' ELSE 'max' END"
+_SCORE_SQL = ("value_num * CASE WHEN contains(value, 'M') THEN 1000000 WHEN NOT contains(value, '%') "
+              f"AND abs(value_num) <= 1 AND NOT regexp_matches(lower(metric), '{_names(QUANTITIES)}') THEN 100 ELSE 1 END")
 LEADERBOARD_BEST_RESULTS_SQL = (
     f"WITH f AS ({FLATTEN_EVALUATION_RESULTS_SQL}), "
     f"g AS (SELECT *, {_DIRECTION_SQL} AS direction FROM f WHERE value_num IS NOT NULL "
     "AND dataset IS NOT NULL AND metric IS NOT NULL), "
     "r AS (SELECT *, count(*) OVER (PARTITION BY task, dataset, metric) AS n_results, "
     "row_number() OVER (PARTITION BY task, dataset, metric ORDER BY "
-    "CASE WHEN direction = 'min' THEN value_num ELSE -value_num END, model_name NULLS FIRST, "
+    f"CASE WHEN direction = 'min' THEN {_SCORE_SQL} ELSE -({_SCORE_SQL}) END, model_name NULLS FIRST, "
     "paper_url NULLS FIRST, value NULLS FIRST) AS pick FROM g) "
     "SELECT task, dataset, metric, direction, model_name, paper_url, value, value_num, n_results "
     "FROM r WHERE pick = 1")

@@ -72,8 +72,14 @@ def expand_counts(counted: DataFrame, count_col: str = "n") -> DataFrame:
 
 
 def papers_framework(papers: DataFrame, links: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row per dated paper row and code link with a known framework."""
-    return expand_counts(papers_framework_counts(papers, links, as_of))
+    """One row per dated paper row and code link with a known framework.
+
+    Every link gives a row of its own, so links meet the papers in one shuffle, whose measured
+    size lets adaptive execution split a famous paper's links.
+    """
+    known = filter_known_framework(links).select("paper_url", "framework", "is_official")
+    return (filter_past_dates(papers.select("paper_url", "title", "date"), as_of)
+            .join(known, "paper_url").select("title", "date", "framework", "is_official"))
 
 
 def datasets_languages(datasets: DataFrame, as_of: dt.date) -> DataFrame:

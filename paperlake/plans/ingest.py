@@ -28,6 +28,7 @@ from paperlake.plans.lake import curate_lake, run_concurrently
 from paperlake.schemas import DUMP_SCHEMAS, table_name
 from paperlake.sources import dumps
 from paperlake.sources.lake import (
+    clear_lake_table,
     is_complete,
     list_zone_tables,
     read_lake_table,
@@ -36,6 +37,9 @@ from paperlake.sources.lake import (
 )
 
 
+UNKNOWN_DUMPS = "unknown_dumps"
+
+
 def zones(lake: str) -> dict[str, str]:
     root = lake.rstrip("/")
     return {"raw": f"{root}/raw", "processed": f"{root}/processed",
@@ -53,13 +57,18 @@ def land_dumps(spark: SparkSession, records: DataFrame, lake: str,
               if not (skip_complete and is_complete(spark, z["raw"], table_name(d)))]
     if not wanted:
         return []
-    todo = records.where(F.col("dump").isin(*wanted))
+    chosen = F.col("dump").isin(*wanted)
+    if dump_names is None:
+        chosen = chosen | F.col("dump").isNull() | ~F.col("dump").isin(*DUMP_SCHEMAS)
+    todo = records.where(chosen)
     staging = f"{z['staging']}/run-{uuid.uuid4().hex[:12]}"
-    dumps.for_staging(dumps.classify_records(todo)).write.mode("overwrite").parquet(staging)
+    dumps.for_staging(dumps.classify_records(todo)).write.partitionBy("dump").parquet(staging)
     classified = spark.read.parquet(staging)
 
     def land(dump: str) -> None:
         name = table_name(dump)
+        if is_complete(spark, z["raw"], name):
+            clear_lake_table(spark, z["raw"], name)
         mine = classified.where(F.col("dump") == dump)
         counts = mine.agg(
             F.lit(dump).alias("dump"),
@@ -71,7 +80,13 @@ def land_dumps(spark: SparkSession, records: DataFrame, lake: str,
         # Written last: its completion marker means the whole dump is done.
         write_lake_table(dumps.land_records(mine, dump), z["raw"], name)
 
-    run_concurrently([lambda d=d: land(d) for d in wanted])
+    def land_unknown() -> None:
+        """Records of dumps without a raw schema get a status and go to quarantine."""
+        stray = classified.where(F.col("dump").isNull() | ~F.col("dump").isin(*DUMP_SCHEMAS))
+        write_lake_table(dumps.record_statuses(stray), z["status"], UNKNOWN_DUMPS)
+        write_lake_table(dumps.quarantine_records(stray), z["quarantine"], UNKNOWN_DUMPS)
+
+    run_concurrently([lambda d=d: land(d) for d in wanted] + [land_unknown] * (dump_names is None))
     remove_own_path(spark, staging)
     return wanted
 

@@ -81,6 +81,8 @@ def write_partitioned_marts(spark: SparkSession, papers: DataFrame, warehouse: s
     """
     cutoff = resolve_as_of(spark, as_of)
     mart = marts.papers_tasks(papers, cutoff).withColumn("year", F.year("date"))
+    # Rows of a year meet in few tasks, and a large year still spreads over several.
+    mart = mart.hint("rebalance", "year")
     write_warehouse_table(mart, warehouse, "papers_tasks_by_year",
                           options={"partitionOverwriteMode": "static"}, partition_by=["year"])
     back = read_warehouse_table(spark, warehouse, "papers_tasks_by_year")

@@ -143,7 +143,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     bad = F.lit(None).cast("array<string>")
     for dump, schema in DUMP_SCHEMAS.items():
         bad = F.when(F.col("dump") == dump, mistyped_fields(F.col("record"), schema)).otherwise(bad)
-    known_dump = F.col("dump").isin(*DUMP_SCHEMAS)
+    known_dump = F.coalesce(F.col("dump").isin(*DUMP_SCHEMAS), F.lit(False))
     status = (F.when(F.col("record").isNull(), F.lit("malformed"))
               .when(~known_dump, F.lit("mistyped"))
               .when(F.array_size(bad) > 0, F.lit("mistyped"))
@@ -237,5 +237,5 @@ RECORD_STATUS_SQL = (
     "WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'OBJECT' THEN 'malformed' "
     + "".join(f"WHEN dump = '{d}' AND NOT ({_kinds_ok_sql(s)}) THEN 'mistyped' "
               for d, s in DUMP_SCHEMAS.items())
-    + "WHEN dump NOT IN (" + ", ".join(f"'{d}'" for d in DUMP_SCHEMAS) + ") THEN 'mistyped' "
+    + "WHEN coalesce(dump NOT IN (" + ", ".join(f"'{d}'" for d in DUMP_SCHEMAS) + "), true) THEN 'mistyped' "
     "ELSE 'landed' END AS status FROM dump_records")

@@ -53,6 +53,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def clear_lake_table(spark: SparkSession, zone: str, name: str) -> None:
+    """Replace a table by an empty one without a completion marker, before it is written anew.
+
+    A run that stops in between then leaves a table that the next run knows to be incomplete.
+    """
+    (spark.createDataFrame([], "pending string")
+     .write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(f"{zone.rstrip('/')}/{name}.parquet"))
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder this run created itself (never an input path)."""
     fs, hpath = _hadoop_path(spark, path)

@@ -89,3 +89,18 @@ def test_labels_agree_with_python(spark, words):
     words = [w.replace("ß", "s") for w in words]
     got = one_column(spark, words, "string", lambda c: collapse_whitespace(title_case(c)))
     assert got == [" ".join(w.lower().title().split()) for w in words]
+
+
+def test_trailing_newlines_are_not_dates_or_identifiers(spark):
+    row = spark.range(1).select(parse_catalogue_date(F.lit("2020-01-02\n")).alias("date"),
+                                arxiv_problem(F.lit("2001.12345\n")).alias("problem")).first()
+    assert row.date is None and row.problem == "bad_format"
+
+
+def test_further_date_formats(spark):
+    formats = ("month/day/year", "day/month/year")
+    texts = {"03/04/2020": "2020-03-04", "13/4/2020": "2020-04-13", "02/30/2020": None, " 3/4/2020": None,
+             "3/4/2020\n": None, "2020-02": "2020-02-01", "": None}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.d and str(r.d.date()) for r in df.select("t", parse_catalogue_date("t", formats).alias("d")).collect()}
+    assert got == texts

@@ -4,6 +4,7 @@ import glob
 import json
 import os
 
+import pytest
 
 from paperlake.plans.ingest import ingest_dumps, ingest_report, land_dumps, zones
 from paperlake.sources import dumps
@@ -80,3 +81,27 @@ def test_restart_redoes_half_written_tables(spark, scratch):
     assert sorted(first) == sorted(again) == sorted(clean)
     links = read_lake_table(spark, zones(lake)["raw"], "links_between_papers_and_code")
     assert links.count() == 2 and "repo_url" in links.columns
+
+
+def test_records_of_unknown_dumps_are_kept_apart(spark, scratch):
+    lake = os.path.join(scratch, "lake")
+    first = R.RECORDS[0]
+    strays = [(9001, "unheard-of", *first[2:5]), (9002, None, *first[2:5])]
+    records = R.frame(spark).unionByName(spark.createDataFrame(strays, R.SCHEMA))
+    statuses = {r.record_id: r.status for r in ingest_dumps(spark, records, lake).collect()}
+    assert len(statuses) == len(R.RECORDS) + 2
+    assert statuses[9001] == "mistyped"
+    assert {r.record_id for r in read_lake_table(spark, zones(lake)["quarantine"], "unknown_dumps").collect()} == {9001, 9002}
+
+
+def test_a_stop_in_a_second_run_leaves_no_complete_old_table(spark, scratch, monkeypatch):
+    lake = os.path.join(scratch, "lake")
+    land_dumps(spark, R.frame(spark), lake)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(dumps, "quarantine_records", stop)
+    with pytest.raises(RuntimeError):
+        land_dumps(spark, R.frame(spark), lake, dump_names=[R.PAPERS])
+    assert not is_complete(spark, zones(lake)["raw"], "papers_with_abstracts")

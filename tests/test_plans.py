@@ -106,3 +106,10 @@ def test_catalog_warehouse_round_trip(spark, small_dir):
     write_warehouse_table(mart.limit(3), "catalog:default", "papers_proceedings_check")
     back = read_warehouse_table(spark, "catalog:default", "papers_proceedings_check")
     assert back.count() == 3 and back.columns == ["title", "proceeding", "date"]
+
+
+def test_every_table_can_be_inspected(spark, small_dir):
+    rows = jobs.inspect_tables(spark, small_dir).collect()
+    assert rows == jobs.inspect_tables(spark, small_dir).collect()
+    assert len({r.table_name for r in rows}) == 9
+    assert len({(r.table_name, r.position) for r in rows}) == len(rows)

@@ -69,19 +69,17 @@ def test_snapshot_changes_of_a_hot_key(spark, block_rows):
     assert sorted(got) == sorted(want)
 
 
-def test_best_results_match_brute_force(spark, small_dir):
-    flat = [r.asDict() for r in jobs.flatten_evaluation_results(spark, small_dir).collect()]
-    groups = defaultdict(list)
-    for r in flat:
-        if r["value_num"] is not None and r["dataset"] is not None and r["metric"] is not None:
-            groups[(r["task"], r["dataset"], r["metric"])].append(r)
-    want = {}
-    for key, rs in groups.items():
-        lower = any(w in key[2].lower() for w in leaderboards.LOWER_IS_BETTER)
-        cost = (lambda r: r["value_num"]) if lower else (lambda r: -r["value_num"])
-        best = min(rs, key=lambda r: (cost(r), r["model_name"] is not None, r["model_name"] or "",
-                                      r["paper_url"] is not None, r["paper_url"] or ""))
-        want[key] = (best["model_name"], best["value_num"], len(rs))
-    got = {(r.task, r.dataset, r.metric): (r.model_name, r.value_num, r.n_results)
-           for r in jobs.leaderboard_best_results(spark, small_dir).collect()}
-    assert got == want
+def test_best_results_by_direction_and_scale(spark):
+    """The winner of each metric, named by hand."""
+    boards = {
+        "Answer F1": [("good", "0.95"), ("worse", "85.3%")], "Fidelity": [("good", "91.2"), ("worse", "12")],
+        "Top-1 Error": [("good", "4.1%"), ("worse", "0.05")], "Power": [("good", "80"), ("worse", "79.9%")],
+        "Params": [("good", "900"), ("worse", "12.1M")], "FID": [("good", "0.9"), ("worse", "2.5")],
+        "Accuracy": [("good", "85.31"), ("worse", "0.8530"), ("none", "-"), ("null", None)],
+    }
+    rows = [("t", [("d", [(name, None, [(metric, value)]) for name, value in results])]) for metric, results in boards.items()]
+    schema = ("task string, datasets array<struct<dataset:string,results:array<struct<model_name:string,"
+              "paper_url:string,metric_values:array<struct<metric:string,value:string>>>>>>")
+    got = leaderboards.leaderboard_best_results(spark.createDataFrame(rows, schema)).collect()
+    assert {r.metric: r.model_name for r in got} == dict.fromkeys(boards, "good")
+    assert {r.metric: r.value for r in got}["Answer F1"] == "0.95"
