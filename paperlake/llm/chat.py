@@ -60,41 +60,47 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return turns
 
 
+def turn_tokens(own: Codec, turns: list[tuple[str, str]]) -> dict[tuple, tuple]:
+    """Each distinct turn's token ids, and how many its header, text and end mark have."""
+    distinct = list(dict.fromkeys(turns))
+    ids, counts = own.encode([part for turn in distinct for part in turn_parts(*turn)])
+    counts = counts.reshape(-1, 3)
+    return dict(zip(distinct, zip(np.split(ids, np.cumsum(counts.sum(axis=1))[:-1]), counts.tolist())))
+
+
 class Tree:
     """A prefix tree of conversations that come in sorted order, as one token sequence."""
 
-    def __init__(self, own: Codec):
-        self.own = own
+    def __init__(self) -> None:
         self.ids: list[np.ndarray] = []
         self.size = self.conversations = 0
         self.nodes: list[dict] = []
         self.path: list[tuple[tuple[str, str], dict]] = []
 
-    def add(self, conversation: int, turns: list[tuple[str, str]]) -> None:
+    def add(self, conversation: int, turns: list[tuple[str, str]], tokens: dict[tuple, tuple]) -> None:
+        """Add a conversation; ``tokens`` has each turn's ids and the numbers of them in its parts."""
         shared = 0
         while shared < min(len(turns), len(self.path)) and self.path[shared][0] == turns[shared]:
             shared += 1
         del self.path[shared:]
-        new = turns[shared:]
-        if new:
-            ids, counts = self.own.encode([part for turn in new for part in turn_parts(*turn)])
+        for turn in turns[shared:]:
+            ids, (head, body, tail) = tokens[turn]
             self.ids.append(ids)
-            for turn, (head, body, tail) in zip(new, counts.reshape(-1, 3).tolist()):
-                above = self.path[-1][1] if self.path else None
-                start, attends, position = self.size, [], 0
-                if above:
-                    position = above["position"] + above["end"] - above["start"]
-                    attends = list(above["attends"])
-                    if attends and attends[-1]["end"] == above["start"]:
-                        attends[-1] = {"start": attends[-1]["start"], "end": above["end"]}
-                    else:
-                        attends.append({"start": above["start"], "end": above["end"]})
-                self.size += head + body + tail
-                learned = {"start": start + head, "end": start + head + body} if turn[0] == LEARNED_ROLE else None
-                node = {"start": start, "end": self.size, "position": position, "loss": learned,
-                        "attends": attends, "conversations": []}
-                self.nodes.append(node)
-                self.path.append((turn, node))
+            above = self.path[-1][1] if self.path else None
+            start, attends, position = self.size, [], 0
+            if above:
+                position = above["position"] + above["end"] - above["start"]
+                attends = list(above["attends"])
+                if attends and attends[-1]["end"] == above["start"]:
+                    attends[-1] = {"start": attends[-1]["start"], "end": above["end"]}
+                else:
+                    attends.append({"start": above["start"], "end": above["end"]})
+            self.size += head + body + tail
+            learned = {"start": start + head, "end": start + head + body} if turn[0] == LEARNED_ROLE else None
+            node = {"start": start, "end": self.size, "position": position, "loss": learned,
+                    "attends": attends, "conversations": []}
+            self.nodes.append(node)
+            self.path.append((turn, node))
         self.path[-1][1]["conversations"].append(conversation)
         self.conversations += 1
 
@@ -129,14 +135,15 @@ def prefix_trees(conversations: DataFrame, vocabulary: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shipped.value)
-        tree = Tree(own)
+        tree = Tree()
         for batch in batches:
-            for conversation, turns in zip(batch["conv_id"].to_pylist(), batch["turns"].to_pylist()):
-                turns = [tuple(t.values()) for t in turns]
+            talks = [[tuple(t.values()) for t in turns] for turns in batch["turns"].to_pylist()]
+            tokens = turn_tokens(own, [turn for turns in talks for turn in turns])
+            for conversation, turns in zip(batch["conv_id"].to_pylist(), talks):
                 if tree.path and not tree.fits(turns):
                     yield tree_batch(tree)
-                    tree = Tree(own)
-                tree.add(conversation, turns)
+                    tree = Tree()
+                tree.add(conversation, turns, tokens)
         if tree.path:
             yield tree_batch(tree)
 
