@@ -9,12 +9,11 @@ precision); labels whose precision reaches ``min_precision`` form the model.
 A later paper is tagged with every model label whose phrase appears in its
 title or abstract.
 
-Matching is an equi-join of each paper's word n-grams with the label phrases,
-so it runs as ordinary shuffles over whole texts: no text is cut, no paper
-is compared with every label. Only small, bounded values pass through
-Spark's driver: the longest phrase length, the lexicon's size and, when that
-size is within ``BROADCAST_LEXICON_ROWS``, the words that begin a phrase, so
-n-grams are only made where a phrase can start.
+Matching joins each paper's words with the first words of the label phrases, and the
+n-grams that start there with the phrases themselves. Both are equi-joins over whole texts:
+no text is cut, and no paper is compared with every label. The lexicon is a written table,
+so Spark plans each join from its real size. Only the longest phrase length passes through
+Spark's driver.
 """
 
 from __future__ import annotations
@@ -32,9 +31,6 @@ TRAIN_BEFORE = dt.date(2022, 1, 1)
 TEST_YEAR = 2022
 MIN_PRECISION = 0.5
 MIN_SUPPORT = 2
-# Largest lexicon (label phrases) shipped whole to every task; beyond it the
-# n-grams and the lexicon meet in a shuffle join instead.
-BROADCAST_LEXICON_ROWS = 500_000
 
 
 def word_tokens(text: Column) -> Column:
@@ -43,20 +39,18 @@ def word_tokens(text: Column) -> Column:
     return F.filter(words, lambda w: w != "")
 
 
-def word_ngrams(tokens: Column, max_n: int, first_words: list[str] | None = None) -> Column:
-    """Every run of 1 to ``max_n`` consecutive tokens, joined by single spaces.
+def word_runs(tokens: Column, max_n: int) -> Column:
+    """(word, run) for each token: the token and the up to ``max_n`` tokens that start with it."""
+    places = F.sequence(F.lit(1), F.greatest(F.array_size(tokens), F.lit(1)))
+    runs = F.transform(places, lambda i: F.struct(
+        F.get(tokens, i - 1).alias("word"), F.slice(tokens, i, max_n).alias("run")))
+    return F.array_distinct(F.filter(runs, lambda r: r["word"].isNotNull()))
 
-    With ``first_words``, only runs starting with one of those words are made
-    (Spark evaluates the membership test against a hash set).
-    """
-    size = F.array_size(tokens)
-    starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)))
-    if first_words is not None:
-        starts = F.filter(starts, lambda i: F.element_at(tokens, i).isin(*first_words))
-    lengths = F.sequence(F.lit(1), F.lit(max_n))
-    return F.flatten(F.transform(
-        starts, lambda i: F.transform(F.filter(lengths, lambda n: i + n - 1 <= size),
-                                      lambda n: F.array_join(F.slice(tokens, i, n), " "))))
+
+def run_phrases(run: Column) -> Column:
+    """Every phrase that begins a run of words: its first word, its first two, and so on."""
+    return F.transform(F.sequence(F.lit(1), F.array_size(run)),
+                       lambda n: F.array_join(F.slice(run, F.lit(1), n), " "))
 
 
 def _documents(papers: DataFrame) -> DataFrame:
@@ -64,41 +58,33 @@ def _documents(papers: DataFrame) -> DataFrame:
     return papers.withColumn("tokens", word_tokens(text))
 
 
-def _phrase_hits(docs: DataFrame, lexicon: DataFrame, max_n: int, key: str,
-                 lexicon_rows: int) -> DataFrame:
+def _phrase_hits(docs: DataFrame, lexicon: DataFrame, max_n: int, key: str) -> DataFrame:
     """(key, label) for each document whose text contains the label's phrase.
 
-    Spark cannot see how many n-grams an explode yields, so the join strategy
-    is fixed here: the lexicon is broadcast only when its counted size is
-    within ``BROADCAST_LEXICON_ROWS``; otherwise both sides are shuffled on
-    the phrase. The n-grams are never broadcast.
+    ``lexicon`` (phrase, label) is a written table. Spark cannot see how many rows an explode
+    yields, so the texts stand on the left of semi-joins, which never broadcast their left
+    side; the few phrases found are then shuffled to their labels.
     """
-    small = lexicon_rows <= BROADCAST_LEXICON_ROWS
-    # A phrase can only match where its first word stands; when the lexicon is
-    # small enough to ship, only those positions start n-grams.
-    first_words = ([r[0] for r in lexicon.select(F.split("phrase", " ").getItem(0)).distinct()
-                    .collect()] if small else None)
-    grams = (docs.select(key, F.explode(F.array_distinct(
-        word_ngrams(F.col("tokens"), max_n, first_words))).alias("phrase")))
-    if small:
-        joined = grams.join(F.broadcast(lexicon), "phrase")
-    else:
-        joined = grams.hint("merge").join(lexicon, "phrase")
-    return joined.select(key, "label").distinct()
+    first_words = lexicon.select(F.split("phrase", " ").getItem(0).alias("word"))
+    starts = (docs.select(key, F.explode(word_runs(F.col("tokens"), max_n)).alias("r"))
+              .select(key, "r.word", "r.run").join(first_words, "word", "left_semi"))
+    found = (starts.select(key, F.explode(run_phrases(F.col("run"))).alias("phrase"))
+             .join(lexicon, "phrase", "left_semi").distinct())
+    return found.hint("merge").join(lexicon, "phrase").select(key, "label").distinct()
 
 
 def train_phrase_model(train: DataFrame, model_path: str, min_precision: float = MIN_PRECISION,
                        min_support: int = MIN_SUPPORT) -> tuple[DataFrame, int]:
     """Learn (label, phrase, precision) from tagged papers and save it to ``model_path``.
 
-    Returns the saved lexicon and the longest phrase length. The tokenised
-    training papers are persisted while training, since both the label
-    vocabulary and the phrase matches read them.
+    Returns the saved lexicon and the longest phrase length. A paper that is repeated counts
+    as often as it stands there. The tokenised training papers are persisted while training,
+    since both the label vocabulary and the phrase matches read them.
     """
     docs = (_documents(train)
             .withColumn("doc", F.sha2(F.to_json(F.struct("paper_url", "title", "abstract",
                                                          "date", "tasks")), 256))
-            .select("doc", "tokens", "tasks").dropDuplicates(["doc"])
+            .groupBy("doc", "tokens", "tasks").agg(F.count(F.lit(1)).alias("copies"))
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         return _train(docs, model_path, min_precision, min_support)
@@ -110,15 +96,15 @@ def _train(docs: DataFrame, model_path: str, min_precision: float,
            min_support: int) -> tuple[DataFrame, int]:
     labels = (docs.select(F.explode("tasks").alias("label")).distinct()
               .withColumn("phrase", F.array_join(word_tokens(F.col("label")), " "))
-              .where(F.col("phrase") != "")
-              .withColumn("n_words", F.array_size(F.split("phrase", " "))))
-    stats = labels.agg(F.max("n_words").alias("max_n"), F.count(F.lit(1)).alias("rows")).first()
-    max_n, n_labels = (stats["max_n"] or 1), stats["rows"]
-    hits = _phrase_hits(docs, labels.select("phrase", "label"), max_n, "doc", n_labels)
-    truth = docs.select("doc", F.explode("tasks").alias("label"))
-    scored = (hits.hint("merge").join(truth.withColumn("right", F.lit(1)), ["doc", "label"], "left")
-              .groupBy("label").agg(F.count(F.lit(1)).alias("matches"),
-                                    F.count("right").alias("correct")))
+              .where(F.col("phrase") != ""))
+    labels = save_model(labels, f"{new_work_dir(docs.sparkSession, 'task-labels')}/labels")
+    max_n = labels.agg(F.max(F.array_size(F.split("phrase", " ")))).first()[0] or 1
+    hits = _phrase_hits(docs, labels, max_n, "doc")
+    truth = docs.select("doc", F.explode(F.array_distinct("tasks")).alias("label"), F.lit(1).alias("right"))
+    scored = (hits.hint("merge").join(truth, ["doc", "label"], "left")
+              .join(docs.select("doc", "copies"), "doc")
+              .groupBy("label").agg(F.sum("copies").alias("matches"),
+                                    F.sum(F.when(F.col("right") == 1, F.col("copies")).otherwise(0)).alias("correct")))
     model = (labels.join(scored, "label")
              .withColumn("precision", F.col("correct") / F.col("matches"))
              .where((F.col("precision") >= min_precision) & (F.col("correct") >= min_support))
@@ -128,8 +114,7 @@ def _train(docs: DataFrame, model_path: str, min_precision: float,
 
 def tag_papers(papers: DataFrame, model: DataFrame, max_n: int) -> DataFrame:
     """(paper_url, tasks): model labels whose phrase occurs in any of the paper's rows."""
-    lexicon = model.select("phrase", "label")
-    hits = _phrase_hits(_documents(papers), lexicon, max_n, "paper_url", lexicon.count())
+    hits = _phrase_hits(_documents(papers), model.select("phrase", "label"), max_n, "paper_url")
     tagged = hits.groupBy("paper_url").agg(F.array_sort(F.collect_set("label")).alias("tasks"))
     return (papers.select("paper_url").distinct().join(tagged, "paper_url", "left")
             .select("paper_url", F.coalesce("tasks", F.array().cast("array<string>")).alias("tasks")))

@@ -24,8 +24,19 @@ def test_tagger_quality(spark, data_root):
     assert {t for r in predicted.collect() for t in r.tasks} <= seen
 
 
-def test_ngrams_cover_whole_text(spark):
+def test_phrases_are_found_anywhere_in_long_texts(spark, tmp_path):
     text = " ".join(f"w{i}" for i in range(5000)) + " deep learning"
-    df = spark.createDataFrame([(text,)], "t string")
-    grams = df.select(F.explode(tagging.word_ngrams(tagging.word_tokens(F.col("t")), 2)).alias("g"))
-    assert grams.where(F.col("g") == "deep learning").count() == 1
+    docs = spark.createDataFrame([("long", text), ("other", "deep water, learning"), ("empty", "")], "id string, t string")
+    lexicon = tagging.save_model(spark.createDataFrame(
+        [("deep learning", "Deep Learning"), ("deep learning", "Deep-Learning"), ("water", "Water"), ("w7", "W7")],
+        "phrase string, label string"), str(tmp_path / "lexicon"))
+    docs = docs.select("id", tagging.word_tokens(F.col("t")).alias("tokens"))
+    assert sorted(map(tuple, tagging._phrase_hits(docs, lexicon, 2, "id").collect())) == [
+        ("long", "Deep Learning"), ("long", "Deep-Learning"), ("long", "W7"), ("other", "Water")]
+
+
+def test_repeated_training_papers_count_each_time(spark, tmp_path):
+    row = ("p", "Pose estimation", "text", None, ["Pose"])
+    train = spark.createDataFrame([row, row], "paper_url string, title string, abstract string, date timestamp, tasks array<string>")
+    model, longest = tagging.train_phrase_model(train, str(tmp_path / "model"), min_support=2)
+    assert longest == 1 and [tuple(r) for r in model.collect()] == [("Pose", "pose", 1.0)]
