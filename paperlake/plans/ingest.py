@@ -31,6 +31,7 @@ from paperlake.sources.lake import (
     clear_lake_table,
     is_complete,
     list_zone_tables,
+    path_exists,
     read_lake_table,
     remove_own_path,
     write_lake_table,
@@ -135,7 +136,7 @@ def ingest_report(spark: SparkSession, lake: str) -> DataFrame:
 INGEST_DUMPS_SQL = f"SELECT record_id, dump, dumped_at, status FROM ({dumps.RECORD_STATUS_SQL})"
 
 
-# Whole dump files: one JSON document (an array of records) per dump.
+# Whole dumps: a folder of shards with one record per line, or one file with an array of records.
 
 def dump_file_uri(base_uri: str, dump: str, suffix: str = ".json.gz") -> str:
     """Location of a staged dump file; the dump name keeps its hyphens."""
@@ -144,8 +145,10 @@ def dump_file_uri(base_uri: str, dump: str, suffix: str = ".json.gz") -> str:
 
 def land_raw_if_absent(spark: SparkSession, base_uri: str, lake: str, dump: str,
                        skip_existing: bool = True) -> bool:
-    """Land one dump file into the raw zone unless a complete raw table is already there.
+    """Land one dump into the raw zone unless a complete raw table is already there.
 
+    A folder named like the dump holds shards with one record per line, which are read in
+    parallel; without it, the dump is the single file ``<dump>.json.gz``.
     The schema is inferred, so fields the dump added later are kept; the
     fields of the dump's raw schema are then given their declared types (and
     added as nulls when the file lacks them). Returns whether the table was
@@ -155,7 +158,9 @@ def land_raw_if_absent(spark: SparkSession, base_uri: str, lake: str, dump: str,
     name = table_name(dump)
     if skip_existing and is_complete(spark, z["raw"], name):
         return False
-    df = dumps.read_json_dump(spark, dump_file_uri(base_uri, dump))
+    shards = dump_file_uri(base_uri, dump, suffix="")
+    sharded = path_exists(spark, shards)
+    df = dumps.read_json_dump(spark, shards if sharded else dump_file_uri(base_uri, dump), record_per_line=sharded)
     if dump in DUMP_SCHEMAS:
         df = dumps.conform_to_schema(df, DUMP_SCHEMAS[dump])
     write_lake_table(df, z["raw"], name)

@@ -32,20 +32,21 @@ EXTRA_FIELDS = "extra_fields"
 _JSON_OBJECT_FRAME = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
 
 
-def read_json_dump(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read dump files (one JSON document, an array of records, per file).
+def read_json_dump(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                   record_per_line: bool = True) -> DataFrame:
+    """Read dump files: shards with one JSON record per line, or files that hold one array of records.
 
-    ``path`` may be a glob of shards. A gzipped file cannot be split, so it
-    is one task; the result is repartitioned so later stages spread out.
+    Shards are spread over tasks by their size. A file with an array (``record_per_line=False``)
+    can only be parsed by one task, which holds its rows; they are then dealt out by size.
     Invalid JSON fails the job (``FAILFAST``) instead of silently producing
     empty rows. Without a schema, the schema is inferred so unknown fields
     are kept.
     """
-    reader = spark.read.options(multiLine=True, mode="FAILFAST")
+    reader = spark.read.options(multiLine=not record_per_line, mode="FAILFAST")
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.json(path)
-    return df.repartition(max(spark.sparkContext.defaultParallelism, 1))
+    return df if record_per_line else df.hint("rebalance")
 
 
 def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:

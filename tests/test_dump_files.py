@@ -61,3 +61,14 @@ def test_dump_files_round_trip(spark, scratch):
     target = os.path.join(scratch, "published")
     assert sorted(publish_zone(spark, lake, target, "processed")) == sorted(report)
     assert read_lake_table(spark, zones(target)["processed"], "papers_with_abstracts").count() == 2
+
+
+def test_shards_are_read_in_parallel(spark, scratch):
+    base, lake = os.path.join(scratch, "shards"), os.path.join(scratch, "sharded-lake")
+    os.makedirs(os.path.join(base, "datasets"))
+    for i in range(3):
+        with gzip.open(os.path.join(base, "datasets", f"part-{i}.json.gz"), "wt", encoding="utf-8") as f:
+            f.writelines(json.dumps(r | {"url": f"d{i}-{k}"}) + "\n" for k in range(2) for r in DATASETS)
+    assert land_raw_if_absent(spark, base, lake, "datasets") is True
+    landed = read_lake_table(spark, zones(lake)["raw"], "datasets")
+    assert sorted(r.url for r in landed.collect()) == [f"d{i}-{k}" for i in range(3) for k in range(2)]
