@@ -46,16 +46,24 @@ RECORD_SCHEMA = T.StructType([
 ])
 LATE_AFTER_HOURS = 24
 LATENESS_ALLOWED = "6 weeks"
+MAX_BYTES_PER_TRIGGER = 64 << 30
 
 
 def dump_record_stream(spark: SparkSession, landing_dir: str,
                        pattern: str = "dump_records*.parquet",
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Dump record files of a landing folder as a stream, oldest files first."""
+                       max_files_per_trigger: int | None = None,
+                       max_bytes_per_trigger: int = MAX_BYTES_PER_TRIGGER) -> DataFrame:
+    """Dump record files of a landing folder as a stream, oldest files first.
+
+    A micro-batch takes whole files: up to ``max_files_per_trigger`` if that is given, else
+    files of ``max_bytes_per_trigger`` together, and one file at least.
+    """
     reader = (spark.readStream.schema(RECORD_SCHEMA).option("basePath", landing_dir)
               .option("latestFirst", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(f"{landing_dir.rstrip('/')}/{pattern}")
 
 
@@ -84,7 +92,7 @@ def _run(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], No
 def ingest_stream_paths(lake: str) -> dict[str, str]:
     root = lake.rstrip("/")
     return {"raw": f"{root}/raw", "quarantine": f"{root}/quarantine/dump_records.parquet",
-            "status": f"{root}/_ingest/status.parquet", "staging": f"{root}/_ingest/staging"}
+            "status": f"{root}/_ingest/status.parquet"}
 
 
 def start_ingest_stream(records: DataFrame, lake: str, checkpoint: str,
@@ -93,18 +101,19 @@ def start_ingest_stream(records: DataFrame, lake: str, checkpoint: str,
     paths = ingest_stream_paths(lake)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staging = _batch_path(paths["staging"], batch_id)
-        dumps.for_staging(dumps.classify_records(batch)).write.mode("overwrite").parquet(staging)
-        classified = spark.read.parquet(staging)
-        for dump in DUMP_SCHEMAS:
-            raw_root = f"{paths['raw']}/{table_name(dump)}.parquet"
-            dumps.land_records(classified, dump).write.mode("overwrite") \
-                .parquet(_batch_path(raw_root, batch_id))
-        dumps.quarantine_records(classified).write.mode("overwrite") \
-            .parquet(_batch_path(paths["quarantine"], batch_id))
-        dumps.record_statuses(classified).write.mode("overwrite") \
-            .parquet(_batch_path(paths["status"], batch_id))
+        # Parsed once for all sinks; a lost executor's share is parsed again from the landing files.
+        classified = dumps.for_staging(dumps.classify_records(batch)).persist()
+        try:
+            for dump in DUMP_SCHEMAS:
+                raw_root = f"{paths['raw']}/{table_name(dump)}.parquet"
+                dumps.land_records(classified, dump).write.mode("overwrite") \
+                    .parquet(_batch_path(raw_root, batch_id))
+            dumps.quarantine_records(classified).write.mode("overwrite") \
+                .parquet(_batch_path(paths["quarantine"], batch_id))
+            dumps.record_statuses(classified).write.mode("overwrite") \
+                .parquet(_batch_path(paths["status"], batch_id))
+        finally:
+            classified.unpersist()
 
     return _run(records, checkpoint, land, available_now=available_now)
 
@@ -286,9 +295,9 @@ def start_latest_papers_stream(records: DataFrame, table: str, checkpoint: str,
                 return
             current = (_read_buckets(spark, table, _current_paths(spark, table, batch_id, touched))
                        .withColumn("bucket", paper_bucket(F.col("paper_url"), buckets)))
-            # One shuffle by bucket serves both the per-paper merge and the bucketed write.
-            merged = (newest_per_paper(current.unionByName(incoming).repartition("bucket"),
-                                       keep=["bucket"]))
+            # Papers are merged by URL, in as many tasks as there is data for; the write then
+            # gathers each bucket's rows, and a large bucket is written by several tasks.
+            merged = newest_per_paper(current.unionByName(incoming), keep=["bucket"]).hint("rebalance", "bucket")
             (merged.write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{table.rstrip('/')}/version={batch_id}"))
         finally:
