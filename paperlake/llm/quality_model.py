@@ -38,11 +38,18 @@ def log_odds(p: Column) -> Column:
 def fit(measured: DataFrame, labels: DataFrame, label: str = "quality", rows: int = TRAINING_ROWS) -> np.ndarray:
     """Weights of a ridge logistic regression on the labelled documents, by Newton steps.
 
-    Rows without an id or a label are left out. Without any labelled row all weights are zero.
+    Rows without an id or a label are left out, and repeated rows count once. Without any
+    labelled row all weights are zero. At most ``rows`` are taken, those whose ids have the
+    smallest hashes. All others are filtered out before sorting, so that the tasks send the
+    driver little more than the sample, however many rows have labels.
     """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).cast("double").alias("_y"))
-    sample = (measured.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-              .select(F.array(*features()).alias("x"), "_y").collect())
+    labelled = saved(measured.join(known, "doc_id").select(
+        "doc_id", F.array(*features()).alias("x"), "_y").distinct(), "labelled-documents")
+    code, share = F.xxhash64("doc_id"), (2 * rows + 1000) / max(labelled.count(), 1)
+    if share < 1:
+        labelled = labelled.where(code < int(share * 2**64) - 2**63)
+    sample = labelled.orderBy(code, "doc_id", "x").limit(rows).collect()
     if not sample:
         return np.zeros(len(features()))
     x, y = np.array([r["x"] for r in sample]), np.array([r["_y"] for r in sample])
