@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.llm.tables import NOT_SPACE, saved
+from paperlake.llm.tables import NOT_SPACE, saved, with_text
 
 MAX_SHARE = 0.1
 # A line on fewer documents than this is never boilerplate, however small its site.
@@ -35,22 +35,25 @@ def boilerplate(docs: DataFrame, site: str = "source", max_share: float = MAX_SH
             .groupBy("site").agg(F.collect_set("code").alias("codes")))
 
 
-def without_boilerplate(docs: DataFrame, site: str = "source") -> DataFrame:
-    """Drop each site's boilerplate lines from ``text``; add ``n_dropped_lines``.
+def without_boilerplate(docs: DataFrame, site: str = "source", counted: str | None = "n_dropped_lines") -> DataFrame:
+    """Drop each site's boilerplate lines from ``text`` and add their number as ``counted``, if named.
 
     All rows and other columns stay. Blank lines stay too, and so does a null text. Documents
     without a site count as one site. A column of the added name is replaced.
     """
-    common = saved(boilerplate(docs, site), "boilerplate").withColumnsRenamed({"site": "_site", "codes": "_codes"})
-    lines = F.split("text", "\n")
+    common = saved(boilerplate(docs, site), "boilerplate")
+    text = F.col("row")["text"]
+    lines = F.split(text, "\n")
     # Only texts of a site with boilerplate are taken apart.
-    kept = F.when(F.col("_codes").isNull(), lines).otherwise(
-        F.filter(lines, lambda line: ~F.array_contains("_codes", F.xxhash64(line))))
-    return (docs.join(common, docs[site].eqNullSafe(F.col("_site")), "left")
-            .withColumn("_kept", kept)
-            .withColumn("n_dropped_lines", F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).cast("long"))
-            .withColumn("text", F.when(F.col("n_dropped_lines") > 0, F.array_join("_kept", "\n")).otherwise(F.col("text")))
-            .drop("_site", "_codes", "_kept"))
+    kept = F.when(F.col("codes").isNull(), lines).otherwise(
+        F.filter(lines, lambda line: ~F.array_contains("codes", F.xxhash64(line))))
+    cut = (docs.select(F.struct("*").alias("row"))
+           .join(common, F.col("row")[site].eqNullSafe(F.col("site")), "left").withColumn("kept", kept)
+           .withColumn("n_dropped", F.coalesce(F.size(lines) - F.size("kept"), F.lit(0)).cast("long")))
+    new_text = F.when(F.col("n_dropped") > 0, F.array_join("kept", "\n")).otherwise(text)
+    if counted is None:
+        return cut.select(*with_text(docs, new_text))
+    return cut.select(*with_text(docs.drop(counted), new_text), F.col("n_dropped").alias(counted))
 
 
 def cleaned_documents(docs: DataFrame) -> DataFrame:

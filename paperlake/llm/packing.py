@@ -103,10 +103,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     table = saved(pieces.drop("sequence_id", "offset"), "pieces")
-    names = table.columns
     # Row positions in the written files give each row a rank that a repeated task finds again.
-    rows = table.select("*", F.xxhash64("_metadata.file_path", F.expr(f"_metadata.row_index div {BLOCK_ROWS}"))
-                        .alias("_block"), F.col("_metadata.row_index").alias("_row"))
+    file = table.metadataColumn("_metadata")
+    rows = table.select(F.struct("*").alias("row"), "length", F.xxhash64(
+        file["file_path"], F.floor(file["row_index"] / BLOCK_ROWS)).alias("_block"), file["row_index"].alias("_row"))
     counts = saved(rows.groupBy("length", "_block").count(), "lengths")
     before = counts.select(
         "length", "_block", (F.sum("count").over(Window.partitionBy("length").orderBy("_block"))
@@ -124,7 +124,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
               .withColumn("_step", F.element_at(F.filter("_steps", lambda s: s["from_rank"] <= F.col("_rank")), -1))
               .withColumn("_nth", F.col("_rank") - F.col("_step.from_rank")))
     return placed.select(
-        *names, F.expr("_step.first + _nth div _step.fit").alias("sequence_id"),
+        "row.*", F.expr("_step.first + _nth div _step.fit").alias("sequence_id"),
         F.expr("_step.at + _nth % _step.fit * length").alias("offset"))
 
 

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.llm.tables import bound
+from paperlake.llm.tables import bound, with_text
 
 # kind: pattern, its group that must be long enough, least length
 PATTERNS = {
@@ -133,8 +133,8 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     masked = F.aggregate("_spans", start, step, lambda s: F.concat(
         s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    found = with_secret_spans(docs)
-    return found.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(F.col("text"))).select(*docs.columns)
+    found = with_secret_spans(docs.select(F.struct("*").alias("row"), "text"))
+    return found.select(*with_text(docs, F.when(F.size("_spans") > 0, masked).otherwise(F.col("text"))))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:

@@ -179,9 +179,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     Documents are linked when their fingerprints differ in at most ``max_bits`` bits, and a
     component's id is its smallest doc_id. Rows that repeat a doc_id are fingerprinted each on
     their own. A null or blank text has fingerprint zero and links like any other. A component
-    whose rows all lack an id has none.
+    whose rows all lack an id has none. Columns of the two added names are replaced.
     """
-    codes = saved(fingerprints(docs, shingle_words), "fingerprints")
+    codes = saved(fingerprints(docs.drop("component_id"), shingle_words), "fingerprints")
     distinct = saved(codes.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     links = saved(fingerprint_links(distinct, max_bits), "fingerprint-links")
     groups = connected_components(distinct.select(F.col("fingerprint").alias("node")), links)
@@ -197,13 +197,15 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
 
     Repeated rows are copies of each other, so one of them stays. Rows without an id come last.
     """
-    content = F.xxhash64(*[x for c in docs.columns for x in (docs[c], docs[c].isNull())])
-    keyed = docs.withColumn("_row", F.struct(F.col("doc_id").isNull(), "doc_id", content))
-    groups = near_duplicate_groups(keyed.select("doc_id", "_row", "text"), shingle_words, max_bits)
-    first = saved(groups.groupBy("fingerprint", "component_id").agg(F.min("_row").alias("_row"))
+    cells = [F.col("row")[c] for c in docs.columns]
+    content = F.xxhash64(*[x for cell in cells for x in (cell, cell.isNull())])
+    doc_id = F.col("row")["doc_id"]
+    keyed = docs.select(F.struct("*").alias("row")).withColumn("key", F.struct(doc_id.isNull(), doc_id, content))
+    groups = near_duplicate_groups(keyed.select("row.doc_id", "key", "row.text"), shingle_words, max_bits)
+    first = saved(groups.groupBy("fingerprint", "component_id").agg(F.min("key").alias("key"))
                   .groupBy(F.coalesce("component_id", "fingerprint"), F.col("component_id").isNull())
-                  .agg(F.min("_row").alias("_row")).select("_row"), "group-heads")
-    return keyed.join(first, "_row").dropDuplicates(["_row"]).select(*docs.columns)
+                  .agg(F.min("key").alias("key")).select("key"), "group-heads")
+    return keyed.join(first, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def fingerprint_report(docs: DataFrame) -> DataFrame:

@@ -32,3 +32,11 @@ def words(text: Column) -> Column:
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often the expression names it."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def with_text(docs: DataFrame, text: Column) -> list[Column]:
+    """The columns of ``docs``, read from a struct named ``row``, with another text.
+
+    Steps that carry rows in one struct can name their own columns freely.
+    """
+    return [(text if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns]
