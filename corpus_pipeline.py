@@ -16,7 +16,7 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the lines that a source repeats on many of its documents."""
-    return line_dedup.without_boilerplate(docs).select(*docs.columns)
+    return line_dedup.without_boilerplate(docs, counted=None)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -30,7 +30,9 @@ from paperlake.operators import (
     leaderboards,
     marts,
     methods,
+    pages,
     quality,
+    related,
     sketches,
     snapshots,
     tagging,
@@ -294,6 +296,15 @@ def leaderboard_best_results(spark: SparkSession, catalogue_dir: str) -> DataFra
     return leaderboards.leaderboard_best_results(raw(spark, catalogue_dir, "evaluation_tables"))
 
 
+def leaderboard_progress(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return leaderboards.leaderboard_progress(raw(spark, catalogue_dir, "evaluation_tables"))
+
+
+def paper_pages(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return pages.paper_pages(papers(spark, catalogue_dir), links(spark, catalogue_dir),
+                             raw(spark, catalogue_dir, "evaluation_tables"), raw(spark, catalogue_dir, "methods"))
+
+
 def leaderboard_paper_links(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     return leaderboards.leaderboard_paper_links(raw(spark, catalogue_dir, "evaluation_tables"),
                                                 raw(spark, catalogue_dir, "papers_with_abstracts"),
@@ -364,6 +375,13 @@ def weekly_refresh(spark: SparkSession, catalogue_dir: str) -> DataFrame:
                                          DEFAULT_AS_OF, CATALOGUE_TABLES)
 
 
+def versioned_warehouse(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Build the marts of every weekly dump, keep them all and count each version's dashboard."""
+    warehouse = f"{new_work_dir(spark, 'versioned-warehouse')}/warehouse"
+    warehouse_plan.build_versions(spark, raw(spark, catalogue_dir, "dump_records"), warehouse)
+    return warehouse_plan.version_counts(spark, warehouse)
+
+
 def write_partitioned_marts(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     work = new_work_dir(spark, "partitioned-marts")
     return warehouse_plan.write_partitioned_marts(spark, papers(spark, catalogue_dir),
@@ -426,6 +444,11 @@ def task_tagging_model(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     return tagging.task_tagging_model(papers(spark, catalogue_dir))
 
 
+def related_papers(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Ten earlier papers for every paper of 2022."""
+    return related.related_papers(papers(spark, catalogue_dir))
+
+
 def paper_revisions(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     return quality.paper_revisions(raw(spark, catalogue_dir, "papers_with_abstracts"))
 

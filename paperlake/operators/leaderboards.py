@@ -7,10 +7,11 @@ such as '85.3%' or '12.1M' is read as the number written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paperlake.functions import metric_number
+from paperlake.functions import metric_number, parse_catalogue_date
+from paperlake.operators.curate import date_sql
 
 # Metrics where a smaller value is better (matched on the lower-cased name).
 LOWER_IS_BETTER = ("error", "fid", "mae", "mse", "rmse", "perplexity", "params", "loss", "wer",
@@ -19,15 +20,19 @@ LOWER_IS_BETTER = ("error", "fid", "mae", "mse", "rmse", "perplexity", "params",
 QUANTITIES = ("fid", "mae", "mse", "rmse", "perplexity", "params", "loss", "latency")
 
 
-def flatten_evaluation_results(evaluation: DataFrame) -> DataFrame:
-    """One row per (record, dataset entry, result, metric value), value read as a number."""
+def flatten_evaluation_results(evaluation: DataFrame, *result_fields: str) -> DataFrame:
+    """One row per (record, dataset entry, result, metric value), value read as a number.
+
+    Further fields of the results can be named; they follow the paper URL.
+    """
     entries = evaluation.select("task", F.explode("datasets").alias("d"))
     results = entries.select("task", F.col("d.dataset").alias("dataset"),
                              F.explode("d.results").alias("r"))
     values = results.select("task", "dataset", F.col("r.model_name").alias("model_name"),
                             F.col("r.paper_url").alias("paper_url"),
+                            *[F.col(f"r.{f}").alias(f) for f in result_fields],
                             F.explode("r.metric_values").alias("m"))
-    return values.select("task", "dataset", "model_name", "paper_url",
+    return values.select("task", "dataset", "model_name", "paper_url", *result_fields,
                          F.col("m.metric").alias("metric"), F.col("m.value").alias("value"),
                          metric_number("m.value").alias("value_num"))
 
@@ -53,10 +58,25 @@ def comparable_score(metric: F.Column, value: F.Column, number: F.Column) -> F.C
     """A metric value on one scale: millions written out, and shares as percentages.
 
     Shares come as 0.8531, 85.31 or 85.3%. Numbers up to one without a sign count as
-    shares, unless the metric measures a quantity such as a latency.
+    shares, unless the metric measures a quantity such as a latency. Scaled values are
+    rounded, so that 0.853 equals 85.3%.
     """
     is_share = ~F.lower(metric).rlike(_names(QUANTITIES)) & ~value.contains("%") & (F.abs(number) <= 1)
-    return number * F.when(value.contains("M"), 1e6).when(is_share, 100.0).otherwise(1.0)
+    return (F.when(value.contains("M"), F.round(number * 1e6, 4))
+            .when(is_share, F.round(number * 100, 10)).otherwise(number))
+
+
+def scored_results(evaluation: DataFrame, *result_fields: str) -> DataFrame:
+    """The numeric results of every board (task, dataset, metric) with their direction, score and cost.
+
+    The cost is the score, negated where higher is better: the smallest cost is the best result.
+    """
+    flat = (flatten_evaluation_results(evaluation, *result_fields)
+            .where(F.col("value_num").isNotNull() & F.col("dataset").isNotNull()
+                   & F.col("metric").isNotNull())
+            .withColumn("direction", metric_direction(F.col("metric")))
+            .withColumn("score", comparable_score(F.col("metric"), F.col("value"), F.col("value_num"))))
+    return flat.withColumn("cost", F.when(F.col("direction") == "min", F.col("score")).otherwise(-F.col("score")))
 
 
 def leaderboard_best_results(evaluation: DataFrame) -> DataFrame:
@@ -67,14 +87,8 @@ def leaderboard_best_results(evaluation: DataFrame) -> DataFrame:
     picks the winner, ties going to the smallest model name, so it is a single
     aggregation with a map-side partial step and a repeatable answer.
     """
-    flat = (flatten_evaluation_results(evaluation)
-            .where(F.col("value_num").isNotNull() & F.col("dataset").isNotNull()
-                   & F.col("metric").isNotNull())
-            .withColumn("direction", metric_direction(F.col("metric"))))
-    score = comparable_score(F.col("metric"), F.col("value"), F.col("value_num"))
-    cost = F.when(F.col("direction") == "min", score).otherwise(-score)
-    candidate = F.struct(cost.alias("cost"), "model_name", "paper_url", "value", "value_num")
-    best = (flat.groupBy("task", "dataset", "metric", "direction")
+    candidate = F.struct("cost", "model_name", "paper_url", "value", "value_num")
+    best = (scored_results(evaluation).groupBy("task", "dataset", "metric", "direction")
             .agg(F.min(candidate).alias("best"), F.count(F.lit(1)).alias("n_results")))
     return best.select("task", "dataset", "metric", "direction",
                        F.col("best.model_name").alias("model_name"),
@@ -83,6 +97,25 @@ def leaderboard_best_results(evaluation: DataFrame) -> DataFrame:
                        F.col("best.value_num").alias("value_num"), "n_results")
 
 
+def leaderboard_progress(evaluation: DataFrame) -> DataFrame:
+    """The records of every board over time: each date whose best score beats all earlier dates.
+
+    Results are first folded to the best of each board and day, so the window that follows
+    holds one row per day, however many results a famous board has. Of several models with
+    the day's best score the smallest name is given. Undated results take no part.
+    """
+    board = ["task", "dataset", "metric"]
+    dated = (scored_results(evaluation, "paper_date")
+             .withColumn("date", parse_catalogue_date("paper_date")).where(F.col("date").isNotNull()))
+    best = F.min(F.struct("cost", F.col("model_name").isNull().alias("unnamed"), "model_name", "score"))
+    daily = dated.groupBy(*board, "date").agg(best.alias("best"))
+    earlier = Window.partitionBy(*board).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    before = daily.withColumn("before", F.min(F.struct("best.cost", "best.score")).over(earlier))
+    return (before.where(F.col("before").isNull() | (F.col("best.cost") < F.col("before.cost")))
+            .select(*board, "date", F.col("best.model_name").alias("model_name"),
+                    F.col("best.score").alias("score"), F.col("before.score").alias("previous_score")))
+
+
 def leaderboard_paper_links(evaluation: DataFrame, papers: DataFrame, links: DataFrame) -> DataFrame:
     """Per cited result paper URL: results citing it, catalogue presence, official links."""
     cited = (evaluation.select(F.explode("datasets").alias("d"))
@@ -139,8 +172,9 @@ LEADERBOARD_DATASETS_IN_CATALOGUE_SQL = (
     "WHERE x.name = n.dataset) AS n_catalogue FROM n")
 
 _DIRECTION_SQL = f"CASE WHEN regexp_matches(lower(metric), '{_names(LOWER_IS_BETTER)}') THEN 'min' ELSE 'max' END"
-_SCORE_SQL = ("value_num * CASE WHEN contains(value, 'M') THEN 1000000 WHEN NOT contains(value, '%') "
-              f"AND abs(value_num) <= 1 AND NOT regexp_matches(lower(metric), '{_names(QUANTITIES)}') THEN 100 ELSE 1 END")
+_SCORE_SQL = ("CASE WHEN contains(value, 'M') THEN round(value_num * 1000000, 4) WHEN NOT contains(value, '%') "
+              f"AND abs(value_num) <= 1 AND NOT regexp_matches(lower(metric), '{_names(QUANTITIES)}') "
+              "THEN round(value_num * 100, 10) ELSE value_num END")
 LEADERBOARD_BEST_RESULTS_SQL = (
     f"WITH f AS ({FLATTEN_EVALUATION_RESULTS_SQL}), "
     f"g AS (SELECT *, {_DIRECTION_SQL} AS direction FROM f WHERE value_num IS NOT NULL "
@@ -151,3 +185,16 @@ LEADERBOARD_BEST_RESULTS_SQL = (
     "paper_url NULLS FIRST, value NULLS FIRST) AS pick FROM g) "
     "SELECT task, dataset, metric, direction, model_name, paper_url, value, value_num, n_results "
     "FROM r WHERE pick = 1")
+# A date is a record when no result of the board up to that date is better than its best, and none before as good.
+LEADERBOARD_PROGRESS_SQL = _FLAT_SQL.replace("r.paper_url AS paper_url", "r.paper_date AS paper_date") + (
+    ", v AS (SELECT task, dataset, model_name, m.metric AS metric, m.value AS value, "
+    + date_sql("paper_date") + " AS date, "
+    r"TRY_CAST(regexp_extract(trim(m.value), '^([+-]?(?:\d+(?:\.\d*)?|\.\d+))[%M]?$', 1) AS DOUBLE) AS value_num FROM m), "
+    f"s AS (SELECT *, {_SCORE_SQL} AS score, CASE WHEN {_DIRECTION_SQL} = 'min' THEN 1 ELSE -1 END AS sign FROM v "
+    "WHERE value_num IS NOT NULL AND date IS NOT NULL AND dataset IS NOT NULL AND metric IS NOT NULL), "
+    "daily AS (SELECT task, dataset, metric, date, sign, min(sign * score) AS cost FROM s GROUP BY ALL), "
+    "b AS (SELECT *, (SELECT min(o.cost) FROM daily o WHERE o.task = d.task AND o.dataset = d.dataset "
+    "AND o.metric = d.metric AND o.date < d.date) AS before FROM daily d) "
+    "SELECT task, dataset, metric, date, (SELECT min(model_name) FROM s WHERE s.task = b.task AND s.dataset = b.dataset "
+    "AND s.metric = b.metric AND s.date = b.date AND s.sign * s.score = b.cost) AS model_name, "
+    "sign * cost AS score, sign * before AS previous_score FROM b WHERE before IS NULL OR cost < before")

@@ -112,9 +112,14 @@ def _train(docs: DataFrame, model_path: str, min_precision: float,
     return save_model(model, model_path), max_n
 
 
+def task_phrases(papers: DataFrame, model: DataFrame, max_n: int) -> DataFrame:
+    """(paper_url, label): model labels whose phrase occurs in any of the paper's rows."""
+    return _phrase_hits(_documents(papers), model.select("phrase", "label"), max_n, "paper_url")
+
+
 def tag_papers(papers: DataFrame, model: DataFrame, max_n: int) -> DataFrame:
-    """(paper_url, tasks): model labels whose phrase occurs in any of the paper's rows."""
-    hits = _phrase_hits(_documents(papers), model.select("phrase", "label"), max_n, "paper_url")
+    """(paper_url, tasks): the labels of ``task_phrases`` as one list per paper."""
+    hits = task_phrases(papers, model, max_n)
     tagged = hits.groupBy("paper_url").agg(F.array_sort(F.collect_set("label")).alias("tasks"))
     return (papers.select("paper_url").distinct().join(tagged, "paper_url", "left")
             .select("paper_url", F.coalesce("tasks", F.array().cast("array<string>")).alias("tasks")))

@@ -19,13 +19,14 @@ absent or lacks the marker, and never reads the records of the others.
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.plans.lake import curate_lake, run_concurrently
-from paperlake.schemas import DUMP_SCHEMAS, table_name
+from paperlake.schemas import DUMP_SCHEMAS, FILE_SCHEMAS, table_name
 from paperlake.sources import dumps
 from paperlake.sources.lake import (
     clear_lake_table,
@@ -160,9 +161,10 @@ def land_raw_if_absent(spark: SparkSession, base_uri: str, lake: str, dump: str,
         return False
     shards = dump_file_uri(base_uri, dump, suffix="")
     sharded = path_exists(spark, shards)
-    df = dumps.read_json_dump(spark, shards if sharded else dump_file_uri(base_uri, dump), record_per_line=sharded)
-    if dump in DUMP_SCHEMAS:
-        df = dumps.conform_to_schema(df, DUMP_SCHEMAS[dump])
+    schema = FILE_SCHEMAS.get(dump)
+    df = dumps.read_json_dump(spark, shards if sharded else dump_file_uri(base_uri, dump), schema, record_per_line=sharded)
+    if schema is not None:
+        df = dumps.conform_to_schema(df, schema)
     write_lake_table(df, z["raw"], name)
     return True
 
@@ -187,3 +189,20 @@ def publish_zone(spark: SparkSession, source_lake: str, target_lake: str, zone:
     run_concurrently([lambda n=n: write_lake_table(read_lake_table(spark, src, n), dst, n)
                       for n in names])
     return names
+
+
+def catalogue_records(spark: SparkSession, zone: str) -> DataFrame:
+    """One row per record of the five processed tables of a zone: table_name, url, name, labels, date."""
+    nothing = F.lit(None)
+    shown = {
+        "papers_with_abstracts": (F.col("paper_url"), F.col("title"), F.col("tasks"), F.col("date")),
+        "links_between_papers_and_code": (F.col("paper_url"), F.col("repo_url"), nothing, nothing),
+        "datasets": (F.col("url"), F.col("name"), F.col("tasks"), F.col("introduced_date")),
+        "evaluation_tables": (nothing, F.col("task"), F.col("datasets.dataset"), nothing),
+        "methods": (F.col("paper.url"), F.col("name"), F.col("collections.collection"), nothing),
+    }
+    parts = [read_lake_table(spark, zone, table).select(
+        F.lit(table).alias("table_name"), url.cast("string").alias("url"), name.alias("name"),
+        labels.cast("array<string>").alias("labels"), date.cast("timestamp_ntz").alias("date"))
+        for table, (url, name, labels, date) in shown.items()]
+    return functools.reduce(DataFrame.unionByName, parts)

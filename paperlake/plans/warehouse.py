@@ -9,15 +9,19 @@ mart replaces its old copy. The marts read the processed zone, where
 from __future__ import annotations
 
 import datetime as dt
+import functools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paperlake.config import resolve_as_of
+from paperlake.config import new_work_dir, remove_work_dir, resolve_as_of
 from paperlake.operators import analyses, marts
 from paperlake.operators.analyses import count_rows_and_distinct
+from paperlake.operators.curate import CLEANERS
 from paperlake.plans.lake import curate_lake, run_concurrently
-from paperlake.schemas import MART_NAMES
+from paperlake.schemas import DUMP_SCHEMAS, MART_NAMES, table_name
+from paperlake.sources import dumps
 from paperlake.sources.lake import read_lake_table, read_warehouse_table, write_warehouse_table
 
 # Each dashboard analysis: its mart, the grouped column and the distinct-counted column.
@@ -61,6 +65,51 @@ def dashboard_counts(spark: SparkSession, warehouse: str, fmt: str = "parquet")
     return out
 
 
+VERSION_FOLDER = "%Y-%m-%dT%H-%M-%S-%f"
+VERSION_PATTERN = "yyyy-MM-dd'T'HH-mm-ss-SSSSSS"
+
+
+def build_versions(spark: SparkSession, records: DataFrame, warehouse: str,
+                   weeks: Sequence[dt.datetime] | None = None) -> list[dt.datetime]:
+    """Build the five marts of every weekly dump among the staged records, or of the given weeks.
+
+    Each week's marts come from that week's landed records alone and are cut at the day of its
+    dump. They are kept as ``<warehouse>/<mart>/version=<week>``: building a week again replaces
+    its own folders and no others. The records are classified once, for all weeks.
+    """
+    if weeks is not None:
+        records = records.where(F.col("dumped_at").isin(*[F.lit(str(w)).cast("timestamp_ntz") for w in weeks]))
+    classified = dumps.classify_records(records).where(F.col("status") == "landed")
+    staging = new_work_dir(spark, "dump-versions")
+    (dumps.for_staging(classified).withColumn("version", F.date_format("dumped_at", VERSION_PATTERN))
+     .write.partitionBy("dump", "version").parquet(staging))
+    landed = spark.read.schema("record variant, status string, dumped_at timestamp_ntz, dump string, version string").parquet(staging)
+    found = [row["dumped_at"] for row in landed.select("dumped_at").distinct().collect()]
+
+    def build(week: dt.datetime) -> None:
+        version = week.strftime(VERSION_FOLDER)
+        mine = landed.where(F.col("version") == version)
+        papers, links, datasets = (CLEANERS[table_name(d)](dumps.land_records(mine, d)) for d in DUMP_SCHEMAS)
+        for name, mart in marts.build_marts(papers, links, datasets, week.date()).items():
+            write_warehouse_table(mart, warehouse, f"{name}/version={version}")
+
+    run_concurrently([lambda w=w: build(w) for w in found])
+    remove_work_dir(spark, staging)
+    return sorted(found)
+
+
+def version_counts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The five dashboard counts of every kept version."""
+    parts = []
+    for analysis, (mart, group, distinct) in ANALYSIS_SPECS.items():
+        columns = f"{group} string, {distinct} string, version string"
+        kept = spark.read.schema(columns).parquet(f"{warehouse.rstrip('/')}/{mart}")
+        parts.append(count_rows_and_distinct(kept, ["version", group], distinct, "n_items").select(
+            F.to_timestamp_ntz("version", F.lit(VERSION_PATTERN)).alias("version"), F.lit(analysis).alias("analysis"),
+            F.col(group).alias("label"), "n_rows", "n_items"))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def weekly_refresh(spark: SparkSession, raw_zone: str, lake: str, warehouse: str,
                    as_of: dt.date | str | None = None,
                    tables: list[str] | tuple[str, ...] | None = None) -> DataFrame:

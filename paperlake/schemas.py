@@ -47,6 +47,40 @@ RAW_DATASETS = T.StructType([
     T.StructField("num_papers", T.LongType()),
 ])
 
+RAW_RESULTS = T.StructType([
+    T.StructField("model_name", _S),
+    T.StructField("paper_url", _S),
+    T.StructField("paper_title", _S),
+    T.StructField("paper_date", _S),
+    T.StructField("code_url", _S),
+    T.StructField("uses_additional_data", T.BooleanType()),
+    T.StructField("metric_values", T.ArrayType(T.StructType([
+        T.StructField("metric", _S), T.StructField("value", _S)]))),
+])
+
+RAW_EVALUATIONS = T.StructType([
+    T.StructField("task", _S),
+    T.StructField("categories", _STRINGS),
+    T.StructField("description", _S),
+    T.StructField("subtasks", _STRINGS),
+    T.StructField("datasets", T.ArrayType(T.StructType([
+        T.StructField("dataset", _S), T.StructField("description", _S),
+        T.StructField("metrics", _STRINGS), T.StructField("results", T.ArrayType(RAW_RESULTS))]))),
+])
+
+RAW_METHODS = T.StructType([
+    T.StructField("name", _S),
+    T.StructField("full_name", _S),
+    T.StructField("description", _S),
+    T.StructField("paper", T.StructType([T.StructField("title", _S), T.StructField("url", _S)])),
+    T.StructField("introduced_year", T.LongType()),
+    T.StructField("source_url", _S),
+    T.StructField("code_snippet_url", _S),
+    T.StructField("num_papers", T.LongType()),
+    T.StructField("collections", T.ArrayType(T.StructType([
+        T.StructField("collection", _S), T.StructField("area", _S)]))),
+])
+
 # Raw schema of each weekly dump, keyed by the dump name.
 DUMP_SCHEMAS = {
     "papers-with-abstracts": RAW_PAPERS,
@@ -54,6 +88,9 @@ DUMP_SCHEMAS = {
     "datasets": RAW_DATASETS,
 }
 
+# Raw schema of each dump file; leaderboards and methods arrive as whole files only.
+FILE_SCHEMAS = DUMP_SCHEMAS | {"evaluation-tables": RAW_EVALUATIONS, "methods": RAW_METHODS}
+
 # Field that identifies a record of each dump (links use two).
 DUMP_KEYS = {
     "papers-with-abstracts": ("paper_url",),

@@ -39,13 +39,16 @@ def read_json_dump(spark: SparkSession, path: str, schema: T.StructType | None =
     Shards are spread over tasks by their size. A file with an array (``record_per_line=False``)
     can only be parsed by one task, which holds its rows; they are then dealt out by size.
     Invalid JSON fails the job (``FAILFAST``) instead of silently producing
-    empty rows. Without a schema, the schema is inferred so unknown fields
-    are kept.
+    empty rows. Every field is kept, with its inferred type unless ``schema`` declares a list
+    or a record for it: inference would sort the fields of records and take an always-empty
+    list for a list of strings.
     """
     reader = spark.read.options(multiLine=not record_per_line, mode="FAILFAST")
-    if schema is not None:
-        reader = reader.schema(schema)
     df = reader.json(path)
+    nested = {f.name: f for f in schema or () if isinstance(f.dataType, (T.ArrayType, T.StructType))}
+    fields = [nested.get(f.name, f) for f in df.schema.fields]
+    if fields != df.schema.fields:
+        df = reader.schema(T.StructType(fields)).json(path)
     return df if record_per_line else df.hint("rebalance")
 
 

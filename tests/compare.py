@@ -9,11 +9,14 @@ import os
 from collections import Counter
 
 import duckdb
+from pyspark.sql import Row
 
 
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, Row):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

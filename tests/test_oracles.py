@@ -14,6 +14,7 @@ from paperlake.operators import (
     leaderboards,
     marts,
     methods,
+    pages,
     quality,
     snapshots,
     topics,
@@ -68,6 +69,8 @@ PAIRS = {
     "dataset_popularity_rank": topics.DATASET_POPULARITY_RANK_SQL,
     "flatten_evaluation_results": leaderboards.FLATTEN_EVALUATION_RESULTS_SQL,
     "evaluation_first_dataset": leaderboards.EVALUATION_FIRST_DATASET_SQL,
+    "leaderboard_progress": leaderboards.LEADERBOARD_PROGRESS_SQL,
+    "paper_pages": pages.PAPER_PAGES_SQL,
     "leaderboard_paper_links": leaderboards.LEADERBOARD_PAPER_LINKS_SQL,
     "leaderboard_datasets_in_catalogue": leaderboards.LEADERBOARD_DATASETS_IN_CATALOGUE_SQL,
     "flatten_method_collections": methods.FLATTEN_METHOD_COLLECTIONS_SQL,
