@@ -2,7 +2,8 @@
 
 A line is boilerplate of its site when more than a given share of the site's documents hold
 it: menus, licences, cookie notices. The share is relative, so the same line may be
-boilerplate on one site and content on another.
+boilerplate on one site and content on another. Pages with the same lines count once, so that
+a page that was copied often does not lose its own text.
 """
 
 from __future__ import annotations
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from paperlake.llm.tables import NOT_SPACE, saved, with_text
 
-MAX_SHARE = 0.1
-# A line on fewer documents than this is never boilerplate, however small its site.
+# On sites of 500 pages, 98 % of the lines stand on one page and 99.5 % on fewer than five.
+MAX_SHARE = 0.01
+# A line on fewer different documents than this is never boilerplate, however small its site.
 MIN_DOCUMENTS = 5
 
 
@@ -25,8 +27,9 @@ def boilerplate(docs: DataFrame, site: str = "source", max_share: float = MAX_SH
     """
     lines = F.array_distinct(F.transform(
         F.filter(F.split("text", "\n"), lambda line: line.rlike(NOT_SPACE)), lambda line: F.xxhash64(line)))
-    totals = docs.groupBy(F.col(site).alias("site")).agg(F.count(F.lit(1)).alias("total"))
-    frequent = (docs.select(F.col(site).alias("site"), F.explode(lines).alias("code"))
+    pages = docs.select(F.col(site).alias("site"), lines.alias("lines")).distinct()
+    totals = pages.groupBy("site").agg(F.count(F.lit(1)).alias("total"))
+    frequent = (pages.select("site", F.explode("lines").alias("code"))
                 .groupBy("site", "code").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_documents))
     totals = saved(totals, "site-totals").withColumnRenamed("site", "_site")

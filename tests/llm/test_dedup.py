@@ -44,14 +44,21 @@ def test_repeated_bytes_go(spark, monkeypatch, crowd):
 
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(i, f"menu\nown line {i}\n\nfooter", "en", "small" if i % 2 else None, i) for i in range(40)]
-    rows += [(100 + i, f"menu\nother {i}" if i < 6 else f"page {i}", "en", "big", 0) for i in range(100)] + [(999, None, None, "big", 1)]
+    rows += [(100 + i, f"menu\nother {i}" if i < 6 else f"page {i}", "en", "big", 0) for i in range(800)] + [(999, None, None, "big", 1)]
     docs = spark.createDataFrame(rows, DOCS)
     got = {r.doc_id: r for r in line_dedup.without_boilerplate(docs).collect()}
     assert got[1].text == "own line 1\n" and got[2].text == "own line 2\n" and got[1].n_dropped_lines == 2
-    assert got[100].text == "menu\nother 0"  # on 6 of 101 pages
+    assert got[100].text == "menu\nother 0"  # on 6 of 801 pages
     assert got[999].text is None and len(got) == len(rows)
 
 
+def test_a_header_on_a_twentieth_of_the_pages_goes_and_copied_pages_stay(spark):
+    rows = [(i, f"header\npage {i}" if i % 20 == 0 else f"page {i}", "en", "site", 0) for i in range(400)]
+    rows += [(1000 + i, "a page\ncopied often", "en", "site", 0) for i in range(40)]
+    got = {r.doc_id: r.text for r in line_dedup.without_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {r[0]: r[1].removeprefix("header\n") for r in rows}
+
+
 def fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
