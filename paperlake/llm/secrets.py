@@ -5,6 +5,7 @@ long hexadecimal strings. Other strings of 20 or more key characters are candida
 slides a window whose Shannon entropy follows from character counts: a step adds one
 character's count, takes off another's and corrects the sum by the two terms that changed. The
 limit depends on the kinds of characters in the string, since letters alone may be a long word.
+Words and numbers between separators are left out first, since paths and slugs consist of them.
 Strings on the allow-list are never reported for their entropy.
 """
 
@@ -30,8 +31,15 @@ WINDOW = 20
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 # Least entropy in bits of some window, by the characters that the string is made of.
 LIMITS = [(r"^[0-9]+$", math.inf), (r"^[0-9A-Fa-f]+$", 3.0), (r"^(?=.*[0-9])(?=.*[A-Za-z])", 3.6), ("", 4.0)]
+UUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+# Parts of paths and slugs: UUIDs, and shorter than a window, words (also joined by capitals, or
+# with a number behind), capitals, and numbers with a unit.
+PLAIN = (rf"(?<![A-Za-z0-9])(?:{UUID}|(?![A-Za-z0-9]{{{WINDOW}}})"
+         r"(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*[0-9]{0,4}|[A-Z]+|[0-9]+[a-z]{0,2}))(?![A-Za-z0-9])")
+# Letters and digits that a random string has besides plain parts: a short part of a key may look like a word.
+LEAST_RANDOM = 15
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
+    rf"^{UUID}$",
     r"(?i)example|sample|placeholder|dummy",
     r"(?i)abcdefgh|01234567",
 )
@@ -89,13 +97,22 @@ def highest_entropy(string: Column) -> Column:
     return bound(F.transform(F.split(string, ""), lambda c: F.ascii(c)), slide)
 
 
+def signs(string: Column) -> Column:
+    """How many letters and digits a string has."""
+    return F.length(F.regexp_replace(string, "[^A-Za-z0-9]", ""))
+
+
 def is_random(hit: Column) -> Column:
-    """Whether a candidate string exceeds the limit of its characters and isn't allowed."""
-    limit = F.coalesce(*[F.when(hit.rlike(pattern), F.lit(bits)) for pattern, bits in LIMITS])
+    """Whether a candidate string, without its plain parts, exceeds the limit of its characters and isn't allowed."""
+    def exceeds(rest: Column) -> Column:
+        limit = F.coalesce(*[F.when(rest.rlike(pattern), F.lit(bits)) for pattern, bits in LIMITS])
+        measured = F.when(F.length(rest) >= WINDOW, rest).otherwise(hit)
+        return (signs(rest) >= LEAST_RANDOM) & (highest_entropy(measured) >= limit)
+
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | hit.rlike(pattern)
-    return ~allowed & (highest_entropy(hit) >= limit)
+    return ~allowed & bound(F.regexp_replace(hit, PLAIN, ""), exceeds)
 
 
 def with_secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
