@@ -38,6 +38,8 @@ PLAIN = (rf"(?<![A-Za-z0-9])(?:{UUID}|(?![A-Za-z0-9]{{{WINDOW}}})"
          r"(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*[0-9]{0,4}|[A-Z]+|[0-9]+[a-z]{0,2}))(?![A-Za-z0-9])")
 # Letters and digits that a random string has besides plain parts: a short part of a key may look like a word.
 LEAST_RANDOM = 15
+# A random string is more than the patterns' finds in it if so many characters besides are not plain.
+LEAST_REST = 6
 ALLOWED = (
     rf"^{UUID}$",
     r"(?i)example|sample|placeholder|dummy",
@@ -115,19 +117,31 @@ def is_random(hit: Column) -> Column:
     return ~allowed & bound(F.regexp_replace(hit, PLAIN, ""), exceeds)
 
 
+def exceeds_base(span: Column) -> Column:
+    """Whether a random string holds more than plain parts outside the spans in ``_base``."""
+    def step(state: Column, base: Column) -> Column:
+        gap = F.substring(span["hit"], state["at"] - span["start"] + 1, F.greatest(base["start"] - state["at"], F.lit(0)))
+        return F.struct(F.greatest(state["at"], base["end"]).alias("at"), F.concat_ws("/", state["out"], gap).alias("out"))
+
+    inside = F.filter("_base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+    start = F.struct(span["start"].alias("at"), F.lit("").alias("out"))
+    rest = F.aggregate(inside, start, step, lambda s: F.concat_ws(
+        "/", s["out"], F.substring(span["hit"], s["at"] - span["start"] + 1, F.greatest(span["end"] - s["at"], F.lit(0)))))
+    return (F.size(inside) == 0) | (signs(F.regexp_replace(rest, PLAIN, "")) >= LEAST_REST)
+
+
 def with_secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``_base``, the spans that patterns find, and ``_spans``, those and the random strings.
 
     Positions count code points, and spans are ordered by start, then by kind as in ``KINDS``.
-    Random strings that touch a pattern's span are part of it and not listed. A null text has no spans.
+    Random strings that hold only plain parts besides patterns' spans are not listed. A null text has no spans.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     found = []
     for kind, (pattern, group, least) in PATTERNS.items():
         found.append(located(body, kind, pattern, lambda hit, p=pattern, g=group, n=least: F.length(
             F.regexp_extract(hit, p, g)) >= n))
-    free = F.filter(F.col("_random"), lambda r: ~F.exists(
-        "_base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    free = F.filter(F.col("_random"), exceeds_base)
     return (docs.withColumns({"_base": F.array_sort(F.concat(*found)),
                               "_random": located(body, ENTROPY, CANDIDATE, is_random)})
             .withColumn("_spans", F.array_sort(F.concat("_base", free))).drop("_random"))
