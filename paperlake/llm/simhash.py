@@ -172,6 +172,17 @@ def links_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(table[:, 0]), pa.array(table[:, 1])], names=["src", "dst"])
 
 
+def linked_fingerprints(codes: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, component, component_id): the group of each fingerprint, and the group's smallest doc_id."""
+    distinct = saved(codes.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
+    links = saved(fingerprint_links(distinct, max_bits), "fingerprint-links")
+    groups = connected_components(distinct.select(F.col("fingerprint").alias("node")), links)
+    smallest = (groups.join(distinct, groups["node"] == distinct["fingerprint"])
+                .groupBy("component").agg(F.min("first").alias("component_id")))
+    return saved(groups.join(smallest, "component")
+                 .select(F.col("node").alias("fingerprint"), "component", "component_id"), "fingerprint-groups")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_bits: int = MAX_BITS) -> DataFrame:
     """Every row of ``docs`` with ``fingerprint`` and ``component_id`` for its text.
@@ -182,13 +193,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     whose rows all lack an id has none. Columns of the two added names are replaced.
     """
     codes = saved(fingerprints(docs.drop("component_id"), shingle_words), "fingerprints")
-    distinct = saved(codes.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
-    links = saved(fingerprint_links(distinct, max_bits), "fingerprint-links")
-    groups = connected_components(distinct.select(F.col("fingerprint").alias("node")), links)
-    smallest = (groups.join(distinct, groups["node"] == distinct["fingerprint"])
-                .groupBy("component").agg(F.min("first").alias("component_id")))
-    named = saved(groups.join(smallest, "component")
-                  .select(F.col("node").alias("fingerprint"), "component_id"), "fingerprint-groups")
+    named = linked_fingerprints(codes, max_bits).drop("component")
     return codes.join(named, "fingerprint").select(*codes.columns, "component_id")
 
 
@@ -201,10 +206,11 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     content = F.xxhash64(*[x for cell in cells for x in (cell, cell.isNull())])
     doc_id = F.col("row")["doc_id"]
     keyed = docs.select(F.struct("*").alias("row")).withColumn("key", F.struct(doc_id.isNull(), doc_id, content))
-    groups = near_duplicate_groups(keyed.select("row.doc_id", "key", "row.text"), shingle_words, max_bits)
-    first = saved(groups.groupBy("fingerprint", "component_id").agg(F.min("key").alias("key"))
-                  .groupBy(F.coalesce("component_id", "fingerprint"), F.col("component_id").isNull())
-                  .agg(F.min("key").alias("key")).select("key"), "group-heads")
+    codes = saved(fingerprints(keyed.select("row.doc_id", "key", "row.text"), shingle_words), "fingerprints")
+    # A component's smallest doc_id does not name it: rows may lack ids.
+    first = saved(codes.groupBy("fingerprint").agg(F.min("key").alias("key"))
+                  .join(linked_fingerprints(codes, max_bits), "fingerprint")
+                  .groupBy("component").agg(F.min("key").alias("key")).select("key"), "group-heads")
     return keyed.join(first, "key").dropDuplicates(["key"]).select("row.*")
 
 

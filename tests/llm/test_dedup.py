@@ -97,6 +97,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(first.values())
 
 
+def test_one_of_several_near_copies_without_ids_stays(spark):
+    # Made-up texts: copies of a long one with a word changed.
+    words = [f"word{i}" for i in range(3000)]
+    texts = [" ".join([*words[:at], "changed", *words[at + 1:]]) for at in range(0, 3000, 300)]
+    texts = [text for text in texts if (fingerprint(text) ^ fingerprint(texts[0])).bit_count() <= 4]
+    assert len({fingerprint(text) for text in texts}) > 1
+    docs = spark.createDataFrame([(None, text, "en", "s", 0) for text in texts], DOCS)
+    assert simhash.keep_one_per_group(docs).count() == 1
+
+
 def test_large_shards_are_split(spark):
     """Parts of two fingerprints each give the same groups as whole shards."""
     codes = spark.createDataFrame([((1 << i) - 1,) for i in range(0, 60, 3)] + [(-1,)], "fingerprint long")
