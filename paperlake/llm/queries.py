@@ -6,7 +6,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paperlake.llm import bpe, line_dedup, packing, quality_model, quality_rules, secrets, simhash, suffix_dedup, topk
+from paperlake.llm import (
+    bpe,
+    line_dedup,
+    minhash,
+    packing,
+    phrases,
+    quality_model,
+    quality_rules,
+    secrets,
+    simhash,
+    suffix_dedup,
+    topk,
+)
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -54,3 +66,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return suffix_dedup.removal_report(table(spark, folder, "documents"))
+
+
+def near_duplicate_sets(spark: SparkSession, folder: str) -> DataFrame:
+    return minhash.near_duplicate_sets(table(spark, folder, "documents"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    return phrases.top_phrases(table(spark, folder, "documents"))

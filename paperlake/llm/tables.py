@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.config import new_work_dir
+from paperlake.config import new_work_dir, remove_work_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
@@ -24,6 +25,17 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def temporary(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As ``saved``, for a table that is only read inside the ``with`` block and removed after it."""
+    path = f"{new_work_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    try:
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        remove_work_dir(df.sparkSession, path)
+
+
 def words(text: Column) -> Column:
     """The words of a text: runs of anything but ASCII white space. Null gives none."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE + "+"), lambda w: w != "")
