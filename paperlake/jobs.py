@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.config import CATALOGUE_TABLES, DEFAULT_AS_OF, new_work_dir
-from paperlake.functions.dates import parse_catalogue_date
+from paperlake.functions import normalize_labels, parse_catalogue_date
 from paperlake.operators import (
     analyses,
     curate,
     graphs,
+    hierarchy,
+    history,
     implementations,
     inspect,
     leaderboards,
@@ -33,17 +35,22 @@ from paperlake.operators import (
     pages,
     quality,
     related,
+    reported,
+    sampling,
     sketches,
     snapshots,
     tagging,
+    titles,
     topics,
 )
+from paperlake.plans import gate
 from paperlake.plans import ingest as ingest_plan
 from paperlake.plans import lake as lake_plan
 from paperlake.plans import warehouse as warehouse_plan
 from paperlake.schemas import MART_NAMES
-from paperlake.sources.lake import read_lake_table
+from paperlake.sources.lake import read_lake_table, read_warehouse_table, write_lake_table, write_warehouse_table
 from paperlake.streaming import dumps as dump_streams
+from paperlake.streaming import stalled
 
 
 def raw(spark: SparkSession, catalogue_dir: str, name: str) -> DataFrame:
@@ -80,27 +87,37 @@ def cast_paper_counts(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     return curate.cast_paper_counts(raw(spark, catalogue_dir, "datasets"))
 
 
-# Marts.
+# Marts. Each replaces its warehouse table and returns it read back.
+
+def _written_mart(spark: SparkSession, mart: DataFrame, name: str) -> DataFrame:
+    warehouse = f"{new_work_dir(spark, name.replace('_', '-'))}/warehouse"
+    write_warehouse_table(mart, warehouse, name)
+    return read_warehouse_table(spark, warehouse, name)
+
 
 def papers_framework(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    return marts.papers_framework(papers(spark, catalogue_dir), links(spark, catalogue_dir),
-                                  DEFAULT_AS_OF)
+    mart = marts.papers_framework(papers(spark, catalogue_dir), links(spark, catalogue_dir), DEFAULT_AS_OF)
+    return _written_mart(spark, mart, "papers_framework")
 
 
 def datasets_languages(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    return marts.datasets_languages(datasets(spark, catalogue_dir), DEFAULT_AS_OF)
+    mart = marts.datasets_languages(datasets(spark, catalogue_dir), DEFAULT_AS_OF)
+    return _written_mart(spark, mart, "datasets_languages")
 
 
 def papers_proceedings(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    return marts.papers_proceedings(papers(spark, catalogue_dir), DEFAULT_AS_OF)
+    mart = marts.papers_proceedings(papers(spark, catalogue_dir), DEFAULT_AS_OF)
+    return _written_mart(spark, mart, "papers_proceedings")
 
 
 def papers_tasks(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    return marts.papers_tasks(papers(spark, catalogue_dir), DEFAULT_AS_OF)
+    mart = marts.papers_tasks(papers(spark, catalogue_dir), DEFAULT_AS_OF)
+    return _written_mart(spark, mart, "papers_tasks")
 
 
 def datasets_tasks(spark: SparkSession, catalogue_dir: str) -> DataFrame:
-    return marts.datasets_tasks(datasets(spark, catalogue_dir), DEFAULT_AS_OF)
+    mart = marts.datasets_tasks(datasets(spark, catalogue_dir), DEFAULT_AS_OF)
+    return _written_mart(spark, mart, "datasets_tasks")
 
 
 def exploratory_marts(spark: SparkSession, catalogue_dir: str) -> DataFrame:
@@ -455,3 +472,83 @@ def paper_revisions(spark: SparkSession, catalogue_dir: str) -> DataFrame:
 
 def methods_by_year(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     return methods.methods_by_year(raw(spark, catalogue_dir, "methods"))
+
+
+# Links and topics from elsewhere.
+
+def match_links_by_title(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """The papers of reported links, and of links whose paper URL is missing or unknown, by their titles."""
+    records = raw(spark, catalogue_dir, "papers_with_abstracts")
+    lost = titles.untraced_titles(raw(spark, catalogue_dir, "links_between_papers_and_code"), records)
+    return titles.match_titles(raw(spark, catalogue_dir, "reported_links").select("paper_title").unionAll(lost), records)
+
+
+def _reader_topics(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return raw(spark, catalogue_dir, "reader_topics").withColumn("topics", normalize_labels("topics"))
+
+
+def task_hierarchy(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return hierarchy.task_hierarchy(papers(spark, catalogue_dir), _reader_topics(spark, catalogue_dir))
+
+
+def read_site_dates(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return reported.read_site_dates(raw(spark, catalogue_dir, "reported_links")).select("report_id", "site", "date")
+
+
+def _known_tasks(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """(task, n_papers) of the papers' tasks and the readers' topics; those of unnamed papers have no papers."""
+    both = (papers(spark, catalogue_dir).select("paper_url", F.explode("tasks").alias("task"))
+            .unionAll(_reader_topics(spark, catalogue_dir).select("paper_url", F.explode("topics"))))
+    return both.where("task <> ''").groupBy("task").agg(F.count_distinct("paper_url").alias("n_papers"))
+
+
+def correct_task_spellings(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    labels = reported.report_labels(raw(spark, catalogue_dir, "reported_links"))
+    return reported.correct_spellings(labels, _known_tasks(spark, catalogue_dir))
+
+
+def curate_reported_links(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Write the reports of other sites as a processed table and return it read back."""
+    zone = f"{new_work_dir(spark, 'reported-links')}/processed"
+    links_table = reported.curate_reports(
+        raw(spark, catalogue_dir, "reported_links"), raw(spark, catalogue_dir, "papers_with_abstracts"),
+        raw(spark, catalogue_dir, "links_between_papers_and_code"), _known_tasks(spark, catalogue_dir))
+    write_lake_table(links_table, zone, "reported_links")
+    return read_lake_table(spark, zone, "reported_links")
+
+
+def sample_catalogue(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Write a tenth of each year's papers with all their links as a catalogue of its own, and count its rows."""
+    zone = f"{new_work_dir(spark, 'sample')}/raw"
+    names = ("papers_with_abstracts", "links_between_papers_and_code")
+    write_lake_table(sampling.sample_papers(raw(spark, catalogue_dir, names[0])), zone, "sampled_papers")
+    sample = read_lake_table(spark, zone, "sampled_papers")
+    for name in names:
+        write_lake_table(sampling.rows_of(raw(spark, catalogue_dir, name), sample), zone, name)
+    return sampling.sample_report(sample, *[read_lake_table(spark, zone, name) for name in names])
+
+
+# All five weekly dumps.
+
+def _all_dump_records(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return raw(spark, catalogue_dir, "dump_records").unionByName(raw(spark, catalogue_dir, "further_dump_records"))
+
+
+def catalogue_history(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Keep every record of the dumps with the time it was valid; ``history.catalogue_as_of`` looks up any day."""
+    zone = f"{new_work_dir(spark, 'history')}/processed"
+    records = _all_dump_records(spark, catalogue_dir)
+    write_lake_table(history.with_records(history.catalogue_history(records), records), zone, "catalogue_history")
+    return read_lake_table(spark, zone, "catalogue_history").drop("body")
+
+
+def gate_weekly_dumps(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    return gate.gate_deliveries(spark, _all_dump_records(spark, catalogue_dir), new_work_dir(spark, "gated-lake"))
+
+
+def stalled_dumps(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """Watch all dump records of the folder arrive; the deliveries that stopped early, as of the last record."""
+    work = new_work_dir(spark, "stalled-dumps")
+    records = dump_streams.dump_record_stream(spark, catalogue_dir, pattern="*dump_records*.parquet")
+    stalled.start_stalled_stream(records, work, f"{work}/checkpoint").awaitTermination()
+    return stalled.read_stalled(spark, work)

@@ -17,7 +17,7 @@ from paperlake.operators.curate import date_sql
 LOWER_IS_BETTER = ("error", "fid", "mae", "mse", "rmse", "perplexity", "params", "loss", "wer",
                    "cer", "latency")
 # Metrics of any size, whose small values are no shares of a whole.
-QUANTITIES = ("fid", "mae", "mse", "rmse", "perplexity", "params", "loss", "latency")
+QUANTITIES = ("fid", "mae", "mse", "rmse", "perplexity", "params", "loss", "latency", "psnr")
 
 
 def flatten_evaluation_results(evaluation: DataFrame, *result_fields: str) -> DataFrame:

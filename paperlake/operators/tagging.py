@@ -44,7 +44,7 @@ def word_runs(tokens: Column, max_n: int) -> Column:
     places = F.sequence(F.lit(1), F.greatest(F.array_size(tokens), F.lit(1)))
     runs = F.transform(places, lambda i: F.struct(
         F.get(tokens, i - 1).alias("word"), F.slice(tokens, i, max_n).alias("run")))
-    return F.array_distinct(F.filter(runs, lambda r: r["word"].isNotNull()))
+    return F.filter(runs, lambda r: r["word"].isNotNull())
 
 
 def run_phrases(run: Column) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from paperlake.plans.lake import curate_lake, run_concurrently
 from paperlake.schemas import DUMP_SCHEMAS, FILE_SCHEMAS, table_name
-from paperlake.sources import dumps
+from paperlake.sources import arrays, dumps
 from paperlake.sources.lake import (
     clear_lake_table,
     is_complete,
@@ -149,7 +149,8 @@ def land_raw_if_absent(spark: SparkSession, base_uri: str, lake: str, dump: str,
     """Land one dump into the raw zone unless a complete raw table is already there.
 
     A folder named like the dump holds shards with one record per line, which are read in
-    parallel; without it, the dump is the single file ``<dump>.json.gz``.
+    parallel; without it, the dump is the single file ``<dump>.json.gz`` with an array of records, which is
+    cut into such shards first. A file that is cut short fails there, and the raw table stays as it was.
     The schema is inferred, so fields the dump added later are kept; the
     fields of the dump's raw schema are then given their declared types (and
     added as nulls when the file lacks them). Returns whether the table was
@@ -160,12 +161,16 @@ def land_raw_if_absent(spark: SparkSession, base_uri: str, lake: str, dump: str,
     if skip_existing and is_complete(spark, z["raw"], name):
         return False
     shards = dump_file_uri(base_uri, dump, suffix="")
-    sharded = path_exists(spark, shards)
+    staging = None if path_exists(spark, shards) else f"{z['staging']}/array-{uuid.uuid4().hex[:12]}"
+    if staging:
+        arrays.write_shards(spark, dump_file_uri(base_uri, dump), staging)
     schema = FILE_SCHEMAS.get(dump)
-    df = dumps.read_json_dump(spark, shards if sharded else dump_file_uri(base_uri, dump), schema, record_per_line=sharded)
+    df = dumps.read_json_dump(spark, staging or shards, schema)
     if schema is not None:
         df = dumps.conform_to_schema(df, schema)
     write_lake_table(df, z["raw"], name)
+    if staging:
+        remove_own_path(spark, staging)
     return True
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paperlake.schemas import DUMP_SCHEMAS
+from paperlake.schemas import DUMP_SCHEMAS, FILE_SCHEMAS
 
 STATUSES = ("landed", "malformed", "mistyped")
 EXTRA_FIELDS = "extra_fields"
@@ -32,24 +32,19 @@ EXTRA_FIELDS = "extra_fields"
 _JSON_OBJECT_FRAME = r"^[ \t\n\r]*\{[\s\S]*\}[ \t\n\r]*$"
 
 
-def read_json_dump(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                   record_per_line: bool = True) -> DataFrame:
-    """Read dump files: shards with one JSON record per line, or files that hold one array of records.
+def read_json_dump(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read the shards of a dump, with one JSON record per line; they are spread over tasks by their size.
 
-    Shards are spread over tasks by their size. A file with an array (``record_per_line=False``)
-    can only be parsed by one task, which holds its rows; they are then dealt out by size.
     Invalid JSON fails the job (``FAILFAST``) instead of silently producing
     empty rows. Every field is kept, with its inferred type unless ``schema`` declares a list
     or a record for it: inference would sort the fields of records and take an always-empty
     list for a list of strings.
     """
-    reader = spark.read.options(multiLine=not record_per_line, mode="FAILFAST")
+    reader = spark.read.options(mode="FAILFAST")
     df = reader.json(path)
     nested = {f.name: f for f in schema or () if isinstance(f.dataType, (T.ArrayType, T.StructType))}
     fields = [nested.get(f.name, f) for f in df.schema.fields]
-    if fields != df.schema.fields:
-        df = reader.schema(T.StructType(fields)).json(path)
-    return df if record_per_line else df.hint("rebalance")
+    return df if fields == df.schema.fields else reader.schema(T.StructType(fields)).json(path)
 
 
 def conform_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -135,8 +130,8 @@ def parse_record(body: Column) -> Column:
     return F.when(framed & sealed & _kind(first).startswith("OBJECT"), first)
 
 
-def classify_records(records: DataFrame) -> DataFrame:
-    """Add ``record`` (variant), ``status`` and ``reason`` to staged dump records.
+def classify_records(records: DataFrame, schemas: dict[str, T.StructType] = DUMP_SCHEMAS) -> DataFrame:
+    """Add ``record`` (variant), ``status`` and ``reason`` to staged records of the dumps in ``schemas``.
 
     The record is produced by a one-element ``explode``: filters on the status
     (which reads the record once per schema field) then stay above it instead
@@ -145,9 +140,9 @@ def classify_records(records: DataFrame) -> DataFrame:
     """
     parsed = records.select("*", F.explode(F.array(parse_record(F.col("body")))).alias("record"))
     bad = F.lit(None).cast("array<string>")
-    for dump, schema in DUMP_SCHEMAS.items():
+    for dump, schema in schemas.items():
         bad = F.when(F.col("dump") == dump, mistyped_fields(F.col("record"), schema)).otherwise(bad)
-    known_dump = F.coalesce(F.col("dump").isin(*DUMP_SCHEMAS), F.lit(False))
+    known_dump = F.coalesce(F.col("dump").isin(*schemas), F.lit(False))
     status = (F.when(F.col("record").isNull(), F.lit("malformed"))
               .when(~known_dump, F.lit("mistyped"))
               .when(F.array_size(bad) > 0, F.lit("mistyped"))
@@ -161,7 +156,7 @@ def classify_records(records: DataFrame) -> DataFrame:
 
 def land_records(classified: DataFrame, dump: str) -> DataFrame:
     """Typed raw rows of one dump's landed records, unknown fields kept as JSON."""
-    schema = DUMP_SCHEMAS[dump]
+    schema = FILE_SCHEMAS[dump]
     rec = F.col("record")
     typed = [F.try_variant_get(rec, f"$.{f.name}", f.dataType.simpleString()).alias(f.name)
              for f in schema.fields]

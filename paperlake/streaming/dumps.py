@@ -13,9 +13,8 @@ batch id and replaced on replay, so a replay never duplicates rows.
 * ``start_weekly_task_counts_stream``: counts paper records per dump week
   and task, keeping each week's state until records more than six weeks late
   can no longer arrive (watermark on ``dumped_at``);
-* ``start_latest_papers_stream``: merges the newest version of each paper
-  into a versioned current-papers table, rewriting only the hash buckets a
-  micro-batch touches;
+* ``start_latest_papers_stream``: appends the newest version of each paper in
+  a micro-batch, from which the current papers are read;
 * ``start_late_records_stream``: reports records that arrived more than a
   day after their dump.
 """
@@ -190,120 +189,30 @@ def paper_versions(records: DataFrame) -> DataFrame:
             .where(F.col("paper_url").isNotNull()))
 
 
-def newest_per_paper(versions: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Keep, per paper URL, the version with the latest dump, then the largest record id.
+def newest_per_paper(versions: DataFrame) -> DataFrame:
+    """Keep, per paper URL, the version with the latest dump, then the largest record id."""
+    newest = F.max_by(F.struct("title", "date", "dumped_at", "record_id"), F.struct("dumped_at", "record_id"))
+    return (versions.groupBy("paper_url").agg(newest.alias("v"))
+            .select("paper_url", "v.title", "v.date", "v.dumped_at", "v.record_id"))
 
-    ``keep`` names columns that depend only on the paper URL, grouped on alongside it.
-    """
-    keep = keep or []
-    order: Column = F.struct("dumped_at", "record_id")
-    newest = F.max_by(F.struct("title", "date", "dumped_at", "record_id"), order)
-    return (versions.groupBy(*keep, "paper_url").agg(newest.alias("v"))
-            .select("paper_url", "v.title", "v.date", "v.dumped_at", "v.record_id", *keep))
-
-
-# Buckets of the current-papers table; a micro-batch rewrites only the buckets it touches.
-# Fixed for the life of a table: raise it for large tables, where a bucket should stay
-# within a few write tasks and small micro-batches should touch few buckets.
-CURRENT_PAPERS_BUCKETS = 64
-
-
-def paper_bucket(paper_url: Column, buckets: int = CURRENT_PAPERS_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(paper_url), F.lit(buckets)).cast("int")
-
-
-def _subfolders(spark: SparkSession, folder: str, prefix: str) -> list[tuple[int, str]]:
-    """(number, path) of the ``prefix<number>`` subfolders of a folder."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            out.append((int(name[len(prefix):]), status.getPath().toString()))
-    return sorted(out)
-
-
-def _is_complete(spark: SparkSession, folder: str) -> bool:
-    return path_exists(spark, f"{folder}/_SUCCESS")
-
-
-def _current_paths(spark: SparkSession, table: str, before: int | None = None,
-                   buckets: list[int] | None = None) -> list[str]:
-    """Folders holding each bucket (of ``buckets``, or all) as the newest complete version
-    older than ``before`` wrote it; a version whose buckets are all current is one folder."""
-    written: dict[str, dict[int, str]] = {}
-    newest: dict[int, str] = {}
-    for version, path in _subfolders(spark, table, "version="):
-        if (before is None or version < before) and _is_complete(spark, path):
-            written[path] = dict(_subfolders(spark, path, "bucket="))
-            for bucket in written[path]:
-                newest[bucket] = path
-    wanted = set(newest) if buckets is None else set(buckets) & set(newest)
-    paths = []
-    for path, held in written.items():
-        current = sorted(b for b in held if b in wanted and newest[b] == path)
-        if current and len(current) == len(held):
-            paths.append(path)
-        else:
-            paths += [held[b] for b in current]
-    return paths
-
-
-CURRENT_PAPERS_SCHEMA = ("paper_url string, title string, date timestamp_ntz, "
-                         "dumped_at timestamp_ntz, record_id bigint")
-
-
-def _read_buckets(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
-    columns = [c.split()[0] for c in CURRENT_PAPERS_SCHEMA.split(", ")]
-    if not paths:
-        return spark.createDataFrame([], CURRENT_PAPERS_SCHEMA)
-    return spark.read.option("basePath", table.rstrip("/")).parquet(*paths).select(*columns)
 
+def start_latest_papers_stream(records: DataFrame, table: str, checkpoint: str,
+                               available_now: bool = True) -> StreamingQuery:
+    """Append each micro-batch's newest version of every paper it holds.
 
-def read_current_papers(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
-    """The current-papers table: each bucket as its newest complete version (older than
-    ``before``) holds it; an empty table before the first version."""
-    return _read_buckets(spark, table, _current_paths(spark, table, before))
+    A replayed batch rewrites its own folder. ``read_current_papers`` picks the newest version of
+    all batches, so a late record never replaces a version with a later dump date.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        newest_per_paper(paper_versions(batch)).write.mode("overwrite").parquet(_batch_path(table, batch_id))
 
+    return _run(records, checkpoint, append, available_now=available_now)
 
-def start_latest_papers_stream(records: DataFrame, table: str, checkpoint: str,
-                               available_now: bool = True,
-                               buckets: int = CURRENT_PAPERS_BUCKETS) -> StreamingQuery:
-    """Upsert each micro-batch's newest paper versions into a versioned, bucketed table.
-
-    Papers are spread over ``buckets`` buckets by a hash of their URL. Batch
-    ``n`` merges its records only into the buckets they touch: each such
-    bucket is read from the newest complete version older than ``n``, merged,
-    and written as ``version=n/bucket=b``; other buckets stay where they are.
-    A replayed batch rewrites the same version from the same inputs, so the
-    merge is idempotent; a late record never replaces a version with a later
-    dump date. Only the touched bucket numbers (at most ``buckets``) pass
-    through Spark's driver.
-    """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # One row per paper first: a paper re-sent many times is folded map-side.
-        incoming = (newest_per_paper(paper_versions(batch))
-                    .withColumn("bucket", paper_bucket(F.col("paper_url"), buckets)).persist())
-        try:
-            touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            current = (_read_buckets(spark, table, _current_paths(spark, table, batch_id, touched))
-                       .withColumn("bucket", paper_bucket(F.col("paper_url"), buckets)))
-            # Papers are merged by URL, in as many tasks as there is data for; the write then
-            # gathers each bucket's rows, and a large bucket is written by several tasks.
-            merged = newest_per_paper(current.unionByName(incoming), keep=["bucket"]).hint("rebalance", "bucket")
-            (merged.write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{table.rstrip('/')}/version={batch_id}"))
-        finally:
-            incoming.unpersist()
 
-    return _run(records, checkpoint, merge, available_now=available_now)
+def read_current_papers(spark: SparkSession, table: str) -> DataFrame:
+    """The newest version of every paper that the stream has appended so far."""
+    return newest_per_paper(read_sink(spark, table, "paper_url string, title string, date timestamp_ntz, "
+                                                    "dumped_at timestamp_ntz, record_id bigint"))
 
 
 # Late records.

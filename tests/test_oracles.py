@@ -9,6 +9,7 @@ from paperlake.operators import (
     analyses,
     curate,
     graphs,
+    hierarchy,
     implementations,
     inspect,
     leaderboards,
@@ -16,7 +17,9 @@ from paperlake.operators import (
     methods,
     pages,
     quality,
+    reported,
     snapshots,
+    titles,
     topics,
 )
 from paperlake.plans import ingest as ingest_plan
@@ -93,6 +96,9 @@ PAIRS = {
     "methods_by_year": methods.METHODS_BY_YEAR_SQL,
     "dataset_variant_report": quality.DATASET_VARIANT_REPORT_SQL,
     "link_flag_consistency": quality.LINK_FLAG_CONSISTENCY_SQL,
+    "match_links_by_title": titles.MATCH_LINKS_BY_TITLE_SQL,
+    "task_hierarchy": hierarchy.TASK_HIERARCHY_SQL,
+    "read_site_dates": reported.READ_SITE_DATES_SQL,
 }
 
 # The pipelines write whole lakes; they are compared on the small catalogue only.

@@ -113,3 +113,10 @@ def test_every_table_can_be_inspected(spark, small_dir):
     assert rows == jobs.inspect_tables(spark, small_dir).collect()
     assert len({r.table_name for r in rows}) == 9
     assert len({(r.table_name, r.position) for r in rows}) == len(rows)
+
+
+def test_a_mart_replaces_its_old_table(spark, scratch):
+    old, new = spark.range(5), spark.range(7, 9)
+    for mart in (old, new):
+        write_warehouse_table(mart, scratch, "papers_tasks")
+    assert sorted(r.id for r in read_warehouse_table(spark, scratch, "papers_tasks").collect()) == [7, 8]

@@ -3,8 +3,6 @@
 import glob
 import os
 
-from pyspark.sql import functions as F
-
 from paperlake.streaming import dumps as S
 from tests import records as R
 
@@ -68,32 +66,17 @@ def test_weekly_counts_and_latest_papers(spark, scratch):
     assert again == current
 
 
-def test_latest_papers_rewrite_only_touched_buckets(spark, scratch):
+def test_latest_papers_match_the_batch_form(spark, scratch):
     landing, latest = os.path.join(scratch, "landing"), os.path.join(scratch, "latest")
     os.makedirs(landing)
     rows = by_arrival(R.RECORDS)
     for i in range(0, len(rows), 5):
         land(spark, landing, f"{i:02d}", rows[i:i + 5])
     S.start_latest_papers_stream(S.dump_record_stream(spark, landing, max_files_per_trigger=1),
-                                 latest, os.path.join(scratch, "c"), buckets=4).awaitTermination()
+                                 latest, os.path.join(scratch, "c")).awaitTermination()
     got = sorted(tuple(r) for r in S.read_current_papers(spark, latest).collect())
     want = sorted(tuple(r) for r in S.newest_per_paper(S.paper_versions(R.frame(spark))).collect())
-    assert got == want
-    written = {}
-    for version in glob.glob(os.path.join(latest, "version=*")):
-        written[int(os.path.basename(version).split("=")[1])] = {
-            os.path.basename(b).split("=")[1] for b in glob.glob(os.path.join(version, "bucket=*"))}
-    assert len(written) > 1 and any(len(b) < 4 for b in written.values())
-    # Every bucket is read from the newest version that wrote it.
-    for b in set().union(*written.values()):
-        newest = max(v for v, bs in written.items() if b in bs)
-        path = os.path.join(latest, f"version={newest}", f"bucket={b}")
-        assert spark.read.parquet(path).count() == sum(
-            1 for r in want if bucket_of(spark, r[0], 4) == int(b))
-
-
-def bucket_of(spark, paper_url, buckets):
-    return spark.range(1).select(S.paper_bucket(F.lit(paper_url), buckets)).first()[0]
+    assert got == want and len(glob.glob(os.path.join(latest, "batch_id=*"))) > 1
 
 
 def test_late_records(spark):
