@@ -82,6 +82,23 @@ def ragged(offsets: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.repeat(offsets[which] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0), lengths
 
 
+def word_hashes(chars: np.ndarray, start: np.ndarray, salt: int) -> np.ndarray:
+    """A hash of each word: the sum of a scrambled number for every character and its place in the word.
+
+    The words follow each other without gaps.
+    """
+    place = np.arange(len(chars)) - np.repeat(start, np.diff(np.r_[start, len(chars)]))
+    mixed = (chars + np.uint64(salt + 1)) * np.uint64(0x9FB21C651E98DF25) + place.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    for shift in (32, 29):
+        mixed ^= mixed >> np.uint64(shift)
+        mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    return np.add.reduceat(mixed ^ (mixed >> np.uint64(32)), start)
+
+
+class HashClash(Exception):
+    """Two different words have the same hash."""
+
+
 class Codec:
     """Encoder and decoder of one byte-level BPE vocabulary (a ``tokenizers`` JSON file)."""
 
@@ -112,15 +129,18 @@ class Codec:
         keys = self.left * size + self.right
         self.rank_order = np.argsort(keys, kind="stable")
         self.keys = np.r_[keys[self.rank_order], NO_RANK]
+        self.salt = 0
         self.forget()
 
     def forget(self) -> None:
         """Start anew with the special tokens as the only words known."""
         ids = np.array([*self.special.values()], dtype=np.int32)
         self.tokens, self.offsets = ids, np.arange(len(ids) + 1)
-        # Known words: their hashes in ascending order, and the number of each.
-        self.codes = np.uint64(SPECIAL + 1) + np.arange(len(ids), dtype=np.uint64)
-        self.numbers = np.arange(len(ids))
+        # Known words: their hashes in ascending order, the number of each, and a second hash that must agree.
+        chars = SPECIAL + np.arange(len(ids), dtype=np.uint64)
+        codes = word_hashes(chars, np.arange(len(ids)), self.salt) if len(ids) else chars
+        self.numbers = np.argsort(codes)
+        self.codes, self.checks = codes[self.numbers], chars[self.numbers] + np.uint64(1)
 
     def pair_ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         key = a * self.size + b
@@ -201,9 +221,21 @@ class Codec:
         return b"".join([*out, text[at:].encode("utf-32-le")])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of the texts, end to end, and each text's number of tokens."""
-        if len(self.codes) > KNOWN_WORDS:
-            self.forget()
+        """Token ids of the texts, end to end, and each text's number of tokens.
+
+        A word is taken for a known one only if two hashes of different kinds agree. If just one does, all
+        words are forgotten and hashed in another way.
+        """
+        while True:
+            if len(self.codes) > KNOWN_WORDS:
+                self.forget()
+            try:
+                return self.encode_known(texts)
+            except HashClash:
+                self.salt += 1
+                self.forget()
+
+    def encode_known(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         new: list[tuple[bytes, np.ndarray]] = []
         words, counts, part, size = [], [], [], 0
         for i, text in enumerate(texts):
@@ -236,17 +268,22 @@ class Codec:
         up, down = powers(1 << max(20, (len(chars) - 1).bit_length()))
         prefix = np.zeros(len(chars) + 1, dtype=np.uint64)
         np.cumsum((chars + np.uint64(1)) * up[:len(chars)], out=prefix[1:])
-        code = (prefix[stop] - prefix[start]) * down[start]
+        check = (prefix[stop] - prefix[start]) * down[start]
+        code = word_hashes(chars, start, self.salt)
         is_end = chars[start] == TEXT_END
         counts.append(np.diff(np.cumsum(~is_end)[is_end], prepend=0))
-        start, stop, code = start[~is_end], stop[~is_end], code[~is_end]
+        start, stop, code, check = start[~is_end], stop[~is_end], code[~is_end], check[~is_end]
         distinct, first, inverse = np.unique(code, return_index=True, return_inverse=True)
         at = np.searchsorted(self.codes, distinct)
-        fresh = np.flatnonzero(np.r_[self.codes, np.uint64(0)][at] != distinct)
+        known = np.r_[self.codes, np.uint64(0)][at] == distinct
+        fresh = np.flatnonzero(~known)
+        if np.any(check != check[first][inverse]) or np.any(self.checks[at[known]] != check[first[known]]):
+            raise HashClash
         if len(fresh):
             total = len(self.codes)
             self.codes = np.insert(self.codes, at[fresh], distinct[fresh])
             self.numbers = np.insert(self.numbers, at[fresh], total + np.arange(len(fresh)))
+            self.checks = np.insert(self.checks, at[fresh], check[first[fresh]])
             at = np.searchsorted(self.codes, distinct)
             start, stop = start[first[fresh]], stop[first[fresh]]
             lengths = stop - start

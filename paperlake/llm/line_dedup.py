@@ -2,8 +2,12 @@
 
 A line is boilerplate of its site when more than a given share of the site's documents hold
 it: menus, licences, cookie notices. The share is relative, so the same line may be
-boilerplate on one site and content on another. Pages with the same lines count once, so that
-a page that was copied often does not lose its own text.
+boilerplate on one site and content on another.
+
+A page that was copied often must not lose its own text. Pages with the same lines count once. Near
+copies of a page share most of its lines, so a line picked from each at random, but by the same rule, is
+mostly the same one, while pages that only have a menu in common give different ones. If the pages that
+hold a line give few different picks, these are counted instead of the pages.
 """
 
 from __future__ import annotations
@@ -17,6 +21,10 @@ from paperlake.llm.tables import NOT_SPACE, saved, with_text
 MAX_SHARE = 0.01
 # A line on fewer different documents than this is never boilerplate, however small its site.
 MIN_DOCUMENTS = 5
+# Lines picked from each page, and the share of different picks up to which pages are near copies. Pages that
+# share 80 % of all their lines pick different ones in about 11 %.
+PICKS = 8
+MAX_DIFFERENT = 0.15
 
 
 def boilerplate(docs: DataFrame, site: str = "source", max_share: float = MAX_SHARE,
@@ -33,11 +41,31 @@ def boilerplate(docs: DataFrame, site: str = "source", max_share: float = MAX_SH
                 .groupBy("site", "code").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_documents))
     totals = saved(totals, "site-totals").withColumnRenamed("site", "_site")
-    return (frequent.join(totals, F.col("site").eqNullSafe(F.col("_site")))
-            .where(F.col("n") > max_share * F.col("total"))
+    frequent = saved(frequent.join(totals, F.col("site").eqNullSafe(F.col("_site")))
+                     .where(F.col("n") > max_share * F.col("total")).drop("_site"), "frequent-lines")
+    different = different_pages(pages, frequent)
+    # One page stands for each group of near copies; it is no evidence that they are different.
+    counted = F.when(F.col("different") - 1 <= MAX_DIFFERENT * (F.col("n") - 1), F.col("different")).otherwise(F.col("n"))
+    return (frequent.join(different.withColumnsRenamed({"site": "_site", "code": "_code"}),
+                          F.col("site").eqNullSafe(F.col("_site")) & (F.col("code") == F.col("_code")))
+            .where((counted >= min_documents) & (counted > max_share * F.col("total")))
             .groupBy("site").agg(F.collect_set("code").alias("codes")))
 
 
+def different_pages(pages: DataFrame, frequent: DataFrame) -> DataFrame:
+    """(site, code, different): how many different lines the pages with a line give, picking one from each.
+
+    Every pick takes the line with the smallest hash; the number is the mean over ``PICKS`` ways to hash.
+    """
+    picks = F.transform(F.sequence(F.lit(1), F.lit(PICKS)), lambda way: F.struct(
+        way.alias("way"), F.array_min(F.transform("lines", lambda line: F.xxhash64(line, way))).alias("line")))
+    codes = saved(frequent.groupBy(F.col("site").alias("_site")).agg(F.collect_set("code").alias("frequent")), "frequent-by-site")
+    held = (pages.join(codes, F.col("site").eqNullSafe(F.col("_site")))
+            .withColumn("held", F.array_intersect("lines", "frequent")).where(F.size("held") > 0)
+            .select("site", "held", F.explode(picks).alias("pick")).select("site", F.explode("held").alias("code"), "pick"))
+    return (held.distinct().groupBy("site", "code").agg((F.count(F.lit(1)) / PICKS).alias("different")))
+
+
 def without_boilerplate(docs: DataFrame, site: str = "source", counted: str | None = "n_dropped_lines") -> DataFrame:
     """Drop each site's boilerplate lines from ``text`` and add their number as ``counted``, if named.
 

@@ -7,6 +7,9 @@ character's count, takes off another's and corrects the sum by the two terms tha
 limit depends on the kinds of characters in the string, since letters alone may be a long word.
 Words and numbers between separators are left out first, since paths and slugs consist of them.
 Strings on the allow-list are never reported for their entropy.
+
+Texts are searched in sections of some thousand characters, cut where no secret can go on, so the time
+grows with the text's length, however many secrets it holds.
 """
 
 from __future__ import annotations
@@ -47,6 +50,9 @@ ALLOWED = (
 )
 MASK = "[SECRET]"
 
+# Sections end at a sign that no pattern holds, or at a space between two words.
+SECTION = (r"""(?s).{2000,}?(?:[^A-Za-z0-9+/_.=\-"':\x20]|(?<=[A-Za-z0-9])\x20(?=[A-Za-z0-9])|\z)|.+\z""")
+
 
 def located(text: Column, kind: str, pattern: str, keep=lambda hit: F.lit(True)) -> Column:
     """Spans (start, rank, kind, end, hit) of a pattern's matches, in code points.
@@ -117,34 +123,51 @@ def is_random(hit: Column) -> Column:
     return ~allowed & bound(F.regexp_replace(hit, PLAIN, ""), exceeds)
 
 
-def exceeds_base(span: Column) -> Column:
-    """Whether a random string holds more than plain parts outside the spans in ``_base``."""
-    def step(state: Column, base: Column) -> Column:
-        gap = F.substring(span["hit"], state["at"] - span["start"] + 1, F.greatest(base["start"] - state["at"], F.lit(0)))
-        return F.struct(F.greatest(state["at"], base["end"]).alias("at"), F.concat_ws("/", state["out"], gap).alias("out"))
+def exceeds_base(span: Column, base: Column) -> Column:
+    """Whether a random string holds more than plain parts outside the spans in ``base``."""
+    def step(state: Column, own: Column) -> Column:
+        gap = F.substring(span["hit"], state["at"] - span["start"] + 1, F.greatest(own["start"] - state["at"], F.lit(0)))
+        return F.struct(F.greatest(state["at"], own["end"]).alias("at"), F.concat_ws("/", state["out"], gap).alias("out"))
 
-    inside = F.filter("_base", lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
+    inside = F.filter(base, lambda b: (b["start"] < span["end"]) & (span["start"] < b["end"]))
     start = F.struct(span["start"].alias("at"), F.lit("").alias("out"))
     rest = F.aggregate(inside, start, step, lambda s: F.concat_ws(
         "/", s["out"], F.substring(span["hit"], s["at"] - span["start"] + 1, F.greatest(span["end"] - s["at"], F.lit(0)))))
     return (F.size(inside) == 0) | (signs(F.regexp_replace(rest, PLAIN, "")) >= LEAST_REST)
 
 
+def section_spans(section: Column) -> Column:
+    """(base, spans) of a section: what patterns find, and that with the random strings, both in order."""
+    found = [located(section, kind, pattern, lambda hit, p=pattern, g=group, n=least: F.length(F.regexp_extract(hit, p, g)) >= n)
+             for kind, (pattern, group, least) in PATTERNS.items()]
+    both = F.struct(F.array_sort(F.concat(*found)).alias("base"), located(section, ENTROPY, CANDIDATE).alias("random"))
+    return bound(both, lambda s: F.struct(s["base"].alias("base"), F.array_sort(F.concat(
+        s["base"], F.filter(s["random"], lambda r: exceeds_base(r, s["base"]) & is_random(r["hit"])))).alias("spans")))
+
+
+def with_sections(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``_sections``: the text of each section, where it starts, and its spans. A null text has none."""
+    def step(state: Column, section: Column) -> Column:
+        return F.struct((state["at"] + F.length(section)).alias("at"), F.concat(state["starts"], F.array(state["at"])).alias("starts"))
+
+    sections = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(SECTION), F.lit(0))
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    starts = F.aggregate("_sections", first, step, lambda s: s["starts"])
+    return (docs.withColumn("_sections", sections).withColumn("_sections", F.zip_with("_sections", starts, lambda section, at: F.struct(
+        section.alias("text"), at.alias("at"), section_spans(section).alias("found")))))
+
+
 def with_secret_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``_base``, the spans that patterns find, and ``_spans``, those and the random strings.
 
     Positions count code points, and spans are ordered by start, then by kind as in ``KINDS``.
     Random strings that hold only plain parts besides patterns' spans are not listed. A null text has no spans.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
-    found = []
-    for kind, (pattern, group, least) in PATTERNS.items():
-        found.append(located(body, kind, pattern, lambda hit, p=pattern, g=group, n=least: F.length(
-            F.regexp_extract(hit, p, g)) >= n))
-    free = F.filter(F.col("_random"), exceeds_base)
-    return (docs.withColumns({"_base": F.array_sort(F.concat(*found)),
-                              "_random": located(body, ENTROPY, CANDIDATE, is_random)})
-            .withColumn("_spans", F.array_sort(F.concat("_base", free))).drop("_random"))
+    def placed(name: str) -> Column:
+        return F.flatten(F.transform("_sections", lambda s: F.transform(s["found"][name], lambda span: F.struct(
+            (span["start"] + s["at"]).alias("start"), span["kind"].alias("kind"), (span["end"] + s["at"]).alias("end")))))
+
+    return with_sections(docs, text).withColumns({"_base": placed("base"), "_spans": placed("spans")}).drop("_sections")
 
 
 def listed(spans: str) -> Column:
@@ -152,20 +175,27 @@ def listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def redact_secrets(docs: DataFrame) -> DataFrame:
-    """Replace every secret in ``text`` by a mask; rows, other columns and clean texts stay as they are."""
+def masked(section: Column) -> Column:
+    """A section's text with a mask in place of each secret; secrets that overlap share one."""
+    text = section["text"]
+
     def step(state: Column, span: Column) -> Column:
-        between = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
+        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
         return F.struct(
             F.greatest(state["at"], span["end"]).alias("at"),
             F.when(span["start"] < state["at"], state["out"])
             .otherwise(F.concat(state["out"], between, F.lit(MASK))).alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("_spans", start, step, lambda s: F.concat(
-        s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    found = with_secret_spans(docs.select(F.struct("*").alias("row"), "text"))
-    return found.select(*with_text(docs, F.when(F.size("_spans") > 0, masked).otherwise(F.col("text"))))
+    return F.aggregate(section["found"]["spans"], start, step, lambda s: F.concat(
+        s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+
+
+def redact_secrets(docs: DataFrame) -> DataFrame:
+    """Replace every secret in ``text`` by a mask; rows, other columns and clean texts stay as they are."""
+    found = with_sections(docs.select(F.struct("*").alias("row"), "text"))
+    is_clean = F.forall("_sections", lambda s: F.size(s["found"]["spans"]) == 0)
+    return found.select(*with_text(docs, F.when(is_clean, F.col("text")).otherwise(F.array_join(F.transform("_sections", masked), ""))))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:

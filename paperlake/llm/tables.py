@@ -22,9 +22,25 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = f"{new_work_dir(df.sparkSession, purpose)}/table"
     df.write.parquet(path)
+    for paths in _recorded:
+        paths.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_recorded: list[list[str]] = []
+
+
+@contextmanager
+def saved_paths() -> Iterator[list[str]]:
+    """The paths of the tables that ``saved`` writes inside the ``with`` block, in order."""
+    paths: list[str] = []
+    _recorded.append(paths)
+    try:
+        yield paths
+    finally:
+        _recorded.remove(paths)
+
+
 @contextmanager
 def temporary(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """As ``saved``, for a table that is only read inside the ``with`` block and removed after it."""

@@ -59,6 +59,20 @@ def test_a_header_on_a_twentieth_of_the_pages_goes_and_copied_pages_stay(spark):
     assert got == {r[0]: r[1].removeprefix("header\n") for r in rows}
 
 
+def test_near_copies_of_an_article_keep_it(spark):
+    """An article with a new first line in each copy stays, and menus go, from short pages and long ones."""
+    rng = random.Random(8)
+    line = lambda: " ".join(rng.choices(["made", "up", "words", "of", "pages"], k=4)) + str(rng.random())
+    article = [line() for _ in range(50)]
+    for copies in (6, 40):
+        own = [[line() for _ in range(rng.choice((1, 3, 30)))] for _ in range(500 - copies)]
+        pages = [["menu", "home", *lines] if i % 20 == 0 else lines for i, lines in enumerate(own)]
+        pages += [[line(), *article] for _ in range(copies)]
+        docs = spark.createDataFrame([(i, "\n".join(page), "en", "site", 0) for i, page in enumerate(pages)], DOCS)
+        got = {r.doc_id: r.text for r in line_dedup.without_boilerplate(docs).collect()}
+        assert got == {i: "\n".join(x for x in page if x not in ("menu", "home")) for i, page in enumerate(pages)}
+
+
 def fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:

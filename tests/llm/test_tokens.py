@@ -7,6 +7,7 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -93,3 +94,33 @@ def test_transcripts_read_back(spark):
     # Shared turns are written once in each tree.
     assert all(len(t.nodes) == 3 for t in trees)
     assert [n.position for n in trees[0].nodes] == [n.start for n in trees[0].nodes]
+
+
+def test_words_that_polynomial_hashes_confuse(spark, library):
+    """Thue-Morse words and their opposites collide under every polynomial hash modulo 2**64."""
+    rows = []
+    for bits in (10, 11, 12):
+        word = "".join("ab"[i.bit_count() % 2] for i in range(1 << bits))
+        rows += [word, word.translate(str.maketrans("ab", "ba"))]
+    own = bpe.codec(vocabulary())
+    for batches in ([rows], [[row] for row in rows]):  # in one batch, and across batches
+        own.forget()
+        ids = [i for texts in batches for i in own.encode(texts)[0].tolist()]
+        assert ids == [i for row in rows for i in library.encode(row, add_special_tokens=False).ids]
+
+
+def test_clashing_hashes_start_anew(monkeypatch, library):
+    """Words whose first hash agrees by chance are told apart by the second."""
+    own = bpe.Codec(vocabulary())
+    plain = bpe.word_hashes
+    monkeypatch.setattr(bpe, "word_hashes", lambda chars, start, salt: plain(chars, start, salt) & np.uint64(0xF if salt < 2 else 2**64 - 1))
+    own.forget()
+    text = "some words of a text that need more than four bits to tell them apart"
+    assert own.encode([text, text])[0].tolist() == 2 * library.encode(text, add_special_tokens=False).ids and own.salt == 2
+
+
+def test_empty_tables(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert bpe.token_digests(docs, vocabulary()).collect() == [] and packing.packed_documents(docs, vocabulary()).collect() == []
+    turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
+    assert chat.transcript_digests(turns, vocabulary()).collect() == []
