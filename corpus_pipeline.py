@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperlake.config import remove_work_dir
 from paperlake.llm import line_dedup, packing, quality_rules, secrets, simhash
 from paperlake.llm.queries import table, vocabulary
-from paperlake.llm.tables import saved
+from paperlake.llm.tables import saved, saved_paths
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,8 +45,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; each starts from its predecessor's written result."""
-    docs = table(spark, folder, "documents")
+    """Apply all stages to the documents of a folder; each starts from its predecessor's written result.
+
+    A stage's own tables, and the result it started from, are removed once its result is written.
+    """
+    docs, before = table(spark, folder, "documents"), []
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, folder), name.replace(" ", "-"))
+        with saved_paths() as paths:
+            docs = saved(stage(spark, docs, folder), name.replace(" ", "-"))
+        for path in [*before, *paths[:-1]]:
+            remove_work_dir(spark, path)
+        before = paths[-1:]
     return docs
