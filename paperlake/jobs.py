@@ -49,8 +49,8 @@ from paperlake.plans import lake as lake_plan
 from paperlake.plans import warehouse as warehouse_plan
 from paperlake.schemas import MART_NAMES
 from paperlake.sources.lake import read_lake_table, read_warehouse_table, write_lake_table, write_warehouse_table
+from paperlake.streaming import counts, stalled
 from paperlake.streaming import dumps as dump_streams
-from paperlake.streaming import stalled
 
 
 def raw(spark: SparkSession, catalogue_dir: str, name: str) -> DataFrame:
@@ -552,3 +552,10 @@ def stalled_dumps(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     records = dump_streams.dump_record_stream(spark, catalogue_dir, pattern="*dump_records*.parquet")
     stalled.start_stalled_stream(records, work, f"{work}/checkpoint").awaitTermination()
     return stalled.read_stalled(spark, work)
+
+
+def counts_from_changes(spark: SparkSession, catalogue_dir: str) -> DataFrame:
+    """The dashboard counts of every weekly dump, kept up to date from what changed since the one before."""
+    work = new_work_dir(spark, "changed-counts")
+    counts.start_counts_stream(_dump_records_stream(spark, catalogue_dir), work, f"{work}/checkpoint").awaitTermination()
+    return counts.read_counts(spark, work)
