@@ -1,6 +1,7 @@
 """Exact top-k inner-product search with the threshold algorithm.
 
-The vectors are dealt to blocks of bounded size. A block keeps one list per dimension, sorted
+The vectors are dealt to blocks of bounded size, and so are the queries. Each task searches one block of vectors
+for one block of queries, so tasks stay alike however large the tables grow. A block keeps one list per dimension, sorted
 by value. A query reads all lists from the end that suits the sign of its own component,
 scores each vector when it first turns up, and stops once its k-th best score exceeds the
 bound: the score that a vector not seen yet could reach with the values read last. The best
@@ -13,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 8192
+# Numbers that a block of vectors holds: 16,384 vectors of 64 dimensions.
+BLOCK_NUMBERS = 1 << 20
 FIRST_DEPTH = 64
 SCALE = 64
 
@@ -85,18 +87,28 @@ def usable_vectors(vectors: DataFrame, id_column: str = "vec_id", column: str =
             .groupBy("vec_id").agg(F.min("vector").alias("vector")))
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int | None = None) -> DataFrame:
     """(query_id, rank, vec_id, score): each query's k best vectors; equal scores by smaller id.
 
     Both tables have vec_id and vector (whole numbers). Vectors of another length than the
-    query's are not compared with it, and a query doesn't find its own id.
+    query's are not compared with it, and a query doesn't find its own id. A block has ``block_rows``
+    vectors or queries, by default as many as make up ``BLOCK_NUMBERS``.
     """
-    blocks = max(1, -(-vectors.count() // block_rows))
     size = F.size("vector").alias("size")
-    held = vectors.select(size, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"),
-                          F.lit(False).alias("asks"), "vec_id", "vector")
-    asked = queries.select(size, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-                           F.lit(True).alias("asks"), "vec_id", "vector")
+    n, longest = vectors.agg(F.count("vec_id"), F.max(size)).first()
+    block_rows = block_rows or max(1, BLOCK_NUMBERS // max(1, longest or 1))
+    blocks, parts = (max(1, -(-rows // block_rows)) for rows in (n, queries.count()))
+
+    def dealt(number: int) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.lit(number)).cast("int")
+
+    def each(number: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+
+    # Every block of vectors meets every part of the queries once.
+    held = vectors.select(size, dealt(blocks).alias("block"), each(parts).alias("part"), F.lit(False).alias("asks"), "vec_id", "vector")
+    asked = queries.select(size, each(blocks).alias("block"), dealt(parts).alias("part"), F.lit(True).alias("asks"), "vec_id", "vector")
+    pairs = held.unionByName(asked).withColumn("block", F.col("block").cast("long") * parts + F.col("part")).drop("part")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, parts, lists = None, [], None
@@ -129,7 +141,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOC
                      pa.array(np.concatenate([x[2] for x in found]).astype(np.int64))],
                     names=["query_id", "vec_id", "score"])
 
-    found = (held.unionByName(asked).repartition(blocks, "size", "block")
+    found = (pairs.repartition(blocks * parts, "size", "block")
              .sortWithinPartitions("size", "block", "asks")
              .mapInArrow(run, "query_id bigint, vec_id bigint, score bigint"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
