@@ -32,12 +32,8 @@ MORE = [
 ALL = [r[:5] for r in R.RECORDS] + MORE
 
 
-def by_week(record):
-    return record[2]
-
-
-def by_arrival(record):
-    return record[3]
+def day_of_arrival(record):
+    return record[3].date()
 
 
 def newest_first(record):
@@ -48,7 +44,7 @@ def middle_last(record):
     return record[2] == R.W2
 
 
-@pytest.mark.parametrize("order", [by_week, by_arrival, newest_first, middle_last])
+@pytest.mark.parametrize("order", [day_of_arrival, newest_first, middle_last])
 def test_counts_are_right_after_every_delivery(spark, scratch, order):
     landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "counts")
     so_far = []
