@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paperlake.llm.tables import saved
+
 # Numbers that a block of vectors holds: 16,384 vectors of 64 dimensions.
 BLOCK_NUMBERS = 1 << 20
 FIRST_DEPTH = 64
@@ -150,5 +152,5 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int | None
 
 def nearest_to_sampled(vectors: DataFrame, k: int = 20, every: int = 20) -> DataFrame:
     """The k nearest neighbours of every row whose vec_id is divisible by ``every``."""
-    usable = usable_vectors(vectors)
+    usable = saved(usable_vectors(vectors), "usable-vectors")
     return top_k(usable, usable.where(F.col("vec_id") % every == 0), k)
