@@ -96,6 +96,33 @@ def test_transcripts_read_back(spark):
     assert [n.position for n in trees[0].nodes] == [n.start for n in trees[0].nodes]
 
 
+def test_turns_attend_to_their_own_conversation(spark, library):
+    """Positions and attention spans against each conversation encoded by itself."""
+    rng = random.Random(3)
+    # Made-up turns: few different ones, so that conversations share beginnings of every length.
+    turns = [("user", "hello there"), ("assistant", "how can I help?"), ("user", ""), ("assistant", "yes <|end|>\n")]
+    told = {c: [rng.choice(turns) for _ in range(rng.randint(1, 6))] for c in range(200)}
+    rows = [(c, t, *turn) for c, talk in told.items() for t, turn in enumerate(talk)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    trees = chat.prefix_trees(chat.whole_conversations(df), vocabulary()).collect()
+
+    def encoded(talk):
+        return [i for turn in talk for part in chat.turn_parts(*turn) for i in library.encode(part, add_special_tokens=False).ids]
+
+    seen = []
+    for tree in trees:
+        ends = [c for node in tree.nodes for c in node.conversations]
+        prefixes = {tuple(told[c][:n + 1]) for c in ends for n in range(len(told[c]))}
+        assert len(tree.nodes) == len(prefixes) and len(tree.ids) == tree.nodes[-1].end
+        for node in tree.nodes:
+            above = [i for span in node.attends for i in tree.ids[span.start:span.end]]
+            own = tree.ids[node.start:node.end]
+            assert node.position == len(above) and all(span.end <= node.start for span in node.attends)
+            assert all(encoded(told[c]) == above + own for c in node.conversations)
+        seen += ends
+    assert sorted(seen) == sorted(told)
+
+
 def test_words_that_polynomial_hashes_confuse(spark, library):
     """Thue-Morse words and their opposites collide under every polynomial hash modulo 2**64."""
     rows = []
