@@ -80,8 +80,11 @@ def no_spans() -> Column:
     return F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,hit:string>>")
 
 
-def highest_entropy(string: Column) -> Column:
-    """The highest Shannon entropy, in bits, of the string's windows of ``WINDOW`` characters."""
+def highest_entropy(string: Column, enough: Column | float = math.inf) -> Column:
+    """The highest Shannon entropy, in bits, of the string's windows of ``WINDOW`` characters.
+
+    Once a window has ``enough`` of it, the others are not measured.
+    """
     def term(n: Column) -> Column:
         return F.when(n > 0, n * F.log2(n)).otherwise(0.0)
 
@@ -92,12 +95,12 @@ def highest_entropy(string: Column) -> Column:
             leaves = F.when(old.isNotNull(), term(F.get(counts, old) - 1) - term(F.get(counts, old))).otherwise(0.0)
             before = F.get(counts, new) - F.coalesce((new == old).cast("int"), F.lit(0))
             total = state["total"] + leaves + term(before + 1) - term(before)
-            return F.struct(
+            return F.when(state["best"] >= enough, state).otherwise(F.struct(
                 F.transform(counts, lambda n, c: n + (c == new).cast("int")
                             - F.coalesce((c == old).cast("int"), F.lit(0))).alias("counts"),
                 total.alias("total"),
                 F.when(i >= WINDOW - 1, F.greatest(state["best"], math.log2(WINDOW) - total / WINDOW))
-                .otherwise(state["best"]).alias("best"))
+                .otherwise(state["best"]).alias("best")))
 
         start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), start, step, lambda s: s["best"])
@@ -115,7 +118,8 @@ def is_random(hit: Column) -> Column:
     def exceeds(rest: Column) -> Column:
         limit = F.coalesce(*[F.when(rest.rlike(pattern), F.lit(bits)) for pattern, bits in LIMITS])
         measured = F.when(F.length(rest) >= WINDOW, rest).otherwise(hit)
-        return (signs(rest) >= LEAST_RANDOM) & (highest_entropy(measured) >= limit)
+        return (signs(rest) >= LEAST_RANDOM) & bound(
+            limit, lambda bits: (bits < math.inf) & (highest_entropy(measured, bits) >= bits))
 
     allowed = F.lit(False)
     for pattern in ALLOWED:
