@@ -3,8 +3,8 @@
 A byte goes when some string of ``LENGTH`` bytes around it also starts at an earlier place. Equal
 strings must meet in one task, so each string is filed under an anchor: the least hash among its
 runs of ``ANCHOR`` bytes, which depends on the string alone. Successive strings mostly share their
-anchor and travel as one segment. Anchors that occur once are dropped before any text moves,
-and equal segments are merged to the earliest one.
+anchor and travel as one segment. Anchors that occur once are mostly dropped before any text moves, by a
+table of bits that every task holds, and equal segments are merged to the earliest one.
 
 The suffixes of the segments under one anchor are then merge sorted. Prefix sums of a
 polynomial hash give the hash of any substring, so a binary search finds how far two suffixes agree
@@ -19,18 +19,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paperlake.llm.bpe import text_blocks
-from paperlake.llm.tables import saved
+from paperlake.llm.tables import saved, temporary
 
 LENGTH = 100
 ANCHOR = 24
 # Window starts handled at a time; a place takes 24 bits of a key, its hash the other 40.
 PART = 1 << 22
 PLACE = (1 << 24) - 1
+# The table of repeated anchors has at least 32 bits for each, up to this many in all (64 MB).
+MOST_BITS = 1 << 29
 # More segments than this under one anchor are taken apart into single strings.
 CROWD = 4096
 
@@ -203,28 +206,43 @@ def row_key(docs: DataFrame) -> Column:
     return F.struct(docs["doc_id"], F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
 
 
-def repeated_anchors(docs: DataFrame) -> DataFrame:
-    """(row, anchors): for each text the anchors that occur at least twice in the corpus."""
+def repeated_anchors(docs: DataFrame) -> Broadcast:
+    """A table of bits in which those of all anchors that occur at least twice in the corpus are set.
+
+    Other anchors may share a bit with them. Their strings are then compared too, and found to be first.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_blocks(batch, "text", 4 << 20):
-                text, _, _, _, anchor = anchored_runs(*joined_texts(rows["text"]))
-                yield pa.RecordBatch.from_arrays([rows["row"].take(pa.array(text)), pa.array(anchor)],
-                                                 names=["row", "anchor"])
-
-    schema = T.StructType([docs.schema["row"], T.StructField("anchor", T.LongType())])
-    found = docs.select("row", "text").mapInArrow(run, schema)
-    often = saved(found.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
-    return saved(found.join(often, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("anchors")), "anchors")
+                yield pa.RecordBatch.from_arrays([pa.array(anchored_runs(*joined_texts(rows["text"]))[4])], names=["anchor"])
+
+    found = docs.select("text").mapInArrow(run, "anchor long")
+    with temporary(found.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors") as often:
+        size = min(MOST_BITS, max(1 << 15, 1 << (32 * often.count()).bit_length()))
+        bit = F.col("anchor").bitwiseAND(F.lit(size - 1)) + 1
+        parts = (often.select(F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("at"))
+                 .repartition("part").groupBy("part").agg(F.bitmap_construct_agg("at").alias("bits")).collect())
+    bits = np.zeros((size >> 15, 1 << 12), dtype=np.uint8)
+    for part in parts:
+        bits[part["part"] - 1] = np.frombuffer(part["bits"], dtype=np.uint8)
+    return docs.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+
+
+def chosen_runs(data: np.ndarray, ends: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The runs of the texts whose anchor has its bit set."""
+    runs = anchored_runs(data, ends)
+    bit = runs[4] & (8 * len(bits) - 1)
+    chosen = bits[bit >> 3] >> (bit & 7) & 1 == 1
+    return tuple(x[chosen] for x in runs)
 
 
-def segments(docs: DataFrame, anchors: DataFrame) -> DataFrame:
+def segments(docs: DataFrame, anchors: Broadcast) -> DataFrame:
     """(anchor, at, segment, row, start): the texts' segments under repeated anchors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_blocks(batch, "text", 1 << 20):
                 data, ends = joined_texts(rows["text"])
-                text, start, strings, place, anchor = chosen_runs(data, ends, rows["anchors"])
+                text, start, strings, place, anchor = chosen_runs(data, ends, anchors.value)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor), pa.array(place - start, pa.int32()),
                      binary_column(*cut(data, start, strings + LENGTH - 1)), rows["row"].take(pa.array(text)),
@@ -233,34 +251,13 @@ def segments(docs: DataFrame, anchors: DataFrame) -> DataFrame:
     schema = T.StructType([T.StructField("anchor", T.LongType()), T.StructField("at", T.IntegerType()),
                            T.StructField("segment", T.BinaryType()), docs.schema["row"],
                            T.StructField("start", T.LongType())])
-    return docs.join(anchors, "row").select("row", "text", "anchors").mapInArrow(run, schema)
-
-
-def chosen_runs(data: np.ndarray, ends: np.ndarray, anchors: pa.Array) -> tuple[np.ndarray, ...]:
-    """The runs of the texts whose anchor is in the text's own list."""
-    runs = anchored_runs(data, ends)
-    listed, counts = anchors.flatten().to_numpy(), np.array([len(x or []) for x in anchors.to_pylist()], dtype=np.int64)
-    owner = np.repeat(np.arange(len(counts)), counts)
-    # Anchors have 48 bits; the text's number fills the rest and wraps only for far-apart texts.
-    mark = np.sort(listed ^ (owner << 48))
-    code = runs[4] ^ (runs[0] << 48)
-    at = np.minimum(np.searchsorted(mark, code), max(len(mark) - 1, 0))
-    chosen = mark[at] == code if len(mark) else np.zeros(len(code), dtype=bool)
-    return tuple(x[chosen] for x in runs)
+    return docs.select("row", "text").mapInArrow(run, schema)
 
 
 def first_places(parts: DataFrame) -> DataFrame:
     """(row, firsts): for each text the starts, as ranges, of strings that appear there first."""
     earliest = F.min(F.struct("row", "start")).alias("first")
-    distinct = saved(parts.groupBy("anchor", "at", "segment").agg(earliest), "segments")
-    crowds = saved(distinct.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), "crowds")
     n = F.octet_length("segment") - LENGTH + 1
-    single = (distinct.join(crowds, "anchor").withColumn("i", F.explode(F.sequence(F.lit(0), n - 1)))
-              .select(F.substring("segment", F.col("i") + 1, F.lit(LENGTH)).alias("segment"),
-                      F.col("first.row").alias("row"), (F.col("first.start") + F.col("i")).alias("start"))
-              .groupBy("segment").agg(earliest)
-              .select(F.xxhash64("segment").alias("anchor"), F.lit(0).alias("at"), "segment", "first"))
-    grouped = distinct.join(crowds, "anchor", "left_anti").unionByName(single)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -276,10 +273,18 @@ def first_places(parts: DataFrame) -> DataFrame:
             yield firsts_batch(rest)
 
     schema = T.StructType([parts.schema["row"], T.StructField("from", T.LongType()), T.StructField("to", T.LongType())])
-    ranges = (grouped.repartition("anchor").sortWithinPartitions("anchor", "first")
-              .select("anchor", "at", "segment", F.col("first.row").alias("row"), F.col("first.start").alias("start"))
-              .mapInArrow(run, schema))
-    return saved(ranges.groupBy("row").agg(F.collect_list(F.struct("from", "to")).alias("firsts")), "first-places")
+    with (temporary(parts.groupBy("anchor", "at", "segment").agg(earliest), "segments") as distinct,
+          temporary(distinct.groupBy("anchor").count().where(F.col("count") > CROWD).select("anchor"), "crowds") as crowds):
+        single = (distinct.join(crowds, "anchor").withColumn("i", F.explode(F.sequence(F.lit(0), n - 1)))
+                  .select(F.substring("segment", F.col("i") + 1, F.lit(LENGTH)).alias("segment"),
+                          F.col("first.row").alias("row"), (F.col("first.start") + F.col("i")).alias("start"))
+                  .groupBy("segment").agg(earliest)
+                  .select(F.xxhash64("segment").alias("anchor"), F.lit(0).alias("at"), "segment", "first"))
+        grouped = distinct.join(crowds, "anchor", "left_anti").unionByName(single)
+        ranges = (grouped.repartition("anchor").sortWithinPartitions("anchor", "first")
+                  .select("anchor", "at", "segment", F.col("first.row").alias("row"), F.col("first.start").alias("start"))
+                  .mapInArrow(run, schema))
+        return saved(ranges.groupBy("row").agg(F.collect_list(F.struct("from", "to")).alias("firsts")), "first-places")
 
 
 def firsts_batch(rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -328,13 +333,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.withColumn("row", row_key(docs))
     anchors = repeated_anchors(docs)
     firsts = first_places(segments(docs, anchors))
-    marks = anchors.join(firsts, "row", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_blocks(batch, "text", 4 << 20):
                 data, ends = joined_texts(rows["text"])
-                text, start, strings, _, _ = chosen_runs(data, ends, rows["anchors"])
+                text, start, strings, _, _ = chosen_runs(data, ends, anchors.value)
                 edge = np.searchsorted(text, np.arange(len(ends) + 1))
                 kept, removed = [], []
                 for i, (begin, end, own) in enumerate(zip(np.r_[0, ends], ends, rows["firsts"].to_pylist())):
@@ -355,7 +359,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     span = T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
     schema = T.StructType([docs.schema["doc_id"], T.StructField("n_bytes", T.LongType()),
                            T.StructField("removed", T.ArrayType(span)), T.StructField("kept", T.BinaryType())])
-    return docs.join(marks, "row", "left").select("doc_id", "text", "anchors", "firsts").mapInArrow(run, schema)
+    return docs.join(firsts, "row", "left").select("doc_id", "text", "firsts").mapInArrow(run, schema)
 
 
 def removal_report(docs: DataFrame) -> DataFrame:

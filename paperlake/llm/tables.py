@@ -14,6 +14,20 @@ WHITE_SPACE = r"[\x20\x09-\x0D]"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
 
+def write_table(df: DataFrame, path: str) -> None:
+    """Write a table, and drop what Spark shuffled for it as soon as it is written.
+
+    Spark otherwise keeps the shuffled files until the driver collects its garbage, which may be hours later.
+    """
+    conf, cleanup = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup)
+    conf.set(cleanup, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(cleanup, before)
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write a table to the shared work folder and read it back.
 
@@ -21,7 +35,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     joins from the table's real size: a small table is broadcast, a large one shuffled.
     """
     path = f"{new_work_dir(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
+    write_table(df, path)
     for paths in _recorded:
         paths.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -45,7 +59,7 @@ def saved_paths() -> Iterator[list[str]]:
 def temporary(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """As ``saved``, for a table that is only read inside the ``with`` block and removed after it."""
     path = f"{new_work_dir(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
+    write_table(df, path)
     try:
         yield df.sparkSession.read.schema(df.schema).parquet(path)
     finally:

@@ -1,6 +1,8 @@
 """Repeated passages, boilerplate lines and near duplicates against brute force on small rows."""
 
+import glob
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -9,6 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from paperlake.config import checkpoint_root
 from paperlake.llm import line_dedup, simhash, suffix_dedup
 
 DOCS = "doc_id long, text string, lang string, source string, row long"
@@ -42,6 +45,16 @@ def test_repeated_bytes_go(spark, monkeypatch, crowd):
     assert suffix_dedup.removal_report(docs.where("false")).count() == 0
 
 
+def test_only_first_places_stay_on_disk(spark):
+    """Work tables go once used: of a repeated passage only its first place is kept until the texts are cut."""
+    root = checkpoint_root(spark)
+    before = set(os.listdir(root))
+    docs = spark.createDataFrame(passages(), "doc_id long, text string")
+    assert suffix_dedup.removal_report(docs).count() == len(passages())
+    left = [name for name in set(os.listdir(root)) - before if glob.glob(f"{root}/{name}/**/*.parquet", recursive=True)]
+    assert [name.rsplit("-", 1)[0] for name in left] == ["first-places"]
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(i, f"menu\nown line {i}\n\nfooter", "en", "small" if i % 2 else None, i) for i in range(40)]
     rows += [(100 + i, f"menu\nother {i}" if i < 6 else f"page {i}", "en", "big", 0) for i in range(800)] + [(999, None, None, "big", 1)]
