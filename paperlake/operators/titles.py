@@ -2,8 +2,9 @@
 
 Titles are compared as sets of words, by the share of their common words. Comparing every pair is
 avoided by prefix filtering: with each set's words in one global order, rare ones first, two sets
-that are similar enough must share a word among the first few of each. Only sets that do, and whose
-sizes can reach the limit, are compared in full.
+that are similar enough must share three words among the first few of each. Only sets that do, and whose
+sizes can reach the limit, are compared in full. One shared word would be enough to find them, but as
+a language has few words, each stands in ever more titles of a growing catalogue; three together stay rare.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from paperlake.config import new_work_dir
 
 # Titles match from this share of common words on, as a fraction in whole numbers.
 SHARED, OF = 3, 5
+# (largest size, words in a key): long titles have many choices of words, so their keys have fewer.
+KEY_WORDS = ((12, 3), (60, 2))
 
 
 def title_words(title: Column | str) -> Column:
@@ -22,14 +25,32 @@ def title_words(title: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(title), F.lit(r"[\p{L}\p{Nd}]+"), 0))
 
 
-def word_sets(titles: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """(words, n, first): the distinct word sets, their sizes, and the words one of which a similar set shares."""
-    sets = titles.select("words").distinct()
-    ranked = (sets.select("words", F.explode("words").alias("word")).join(frequencies, "word", "left")
-              .groupBy("words").agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n_titles", F.lit(0)).alias("n"), "word"))).alias("r")))
-    n = F.size("words")
-    least_common = F.expr(f"({SHARED} * size(words) + {OF - 1}) div {OF}").cast("int")
-    return ranked.select("words", n.alias("n"), F.slice("r.word", F.lit(1), n - least_common + 1).alias("first"))
+def rare_first(sets: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """(id, n, ranked): the size of each word set, and the hashes of its words, rare ones first."""
+    order = F.array_sort(F.collect_list(F.struct(F.coalesce("n_titles", F.lit(0)).alias("n"), "word")))
+    return (sets.select("id", F.explode("words").alias("word"))
+            .join(frequencies, "word", "left").groupBy("id").agg(order.alias("r"))
+            .select("id", F.size("r").alias("n"), F.transform("r.word", lambda w: F.xxhash64(w)).alias("ranked")))
+
+
+def shared_keys(ranked: Column, least_common: Column, size: Column) -> Column:
+    """Keys of a set, one of which it shares with any set that has ``least_common`` of its words.
+
+    A key stands for some words together, and for ``size``, on which their number depends.
+    """
+    def keys(words: Column, n: int, start: Column) -> Column:
+        if n == 1:
+            return F.transform(words, lambda w: F.xxhash64(start, w))
+        return F.flatten(F.transform(words, lambda w, i: keys(F.slice(words, i + 2, F.size(words)), n - 1, F.xxhash64(start, w))))
+
+    def of(n: int) -> Column:
+        return keys(F.slice(ranked, F.lit(1), F.size(ranked) - least_common + n), n, size)
+
+    # Sets of one to three words may have fewer words in common than a key has.
+    found = F.when(size == 1, of(1)).when(size <= 3, of(2))
+    for largest, n in KEY_WORDS:
+        found = found.when(size <= largest, of(n))
+    return found.otherwise(of(1))
 
 
 def match_titles(titles: DataFrame, papers: DataFrame) -> DataFrame:
@@ -49,21 +70,27 @@ def match_titles(titles: DataFrame, papers: DataFrame) -> DataFrame:
     wanted = titles.where("paper_title IS NOT NULL").select("paper_title").distinct().withColumn("words", F.array_sort(title_words("paper_title")))
     # Papers whose titles have the same words are one candidate: the smallest URL stands for them.
     known = written(papers.where("title IS NOT NULL").select("paper_url", F.array_sort(title_words("title")).alias("words"))
-                    .where(F.size("words") > 0).groupBy("words").agg(F.min("paper_url").alias("paper_url")), "papers")
+                    .where(F.size("words") > 0).groupBy("words").agg(F.min("paper_url").alias("paper_url"))
+                    .withColumn("id", F.monotonically_increasing_id()), "papers")
     frequencies = written(known.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_titles")),
                           "words")
-    mine = word_sets(wanted.where(F.size("words") > 0), frequencies)
-    sizes = F.sequence(F.expr(f"({SHARED} * n + {OF - 1}) div {OF}"), F.expr(f"{OF} * n div {SHARED}"))
-    asked = mine.select("words", "n", F.explode("first").alias("word"), sizes.alias("sizes")).select(
-        "words", F.col("n").alias("own"), "word", F.explode("sizes").alias("n"))
-    offered = (word_sets(known, frequencies).select(F.col("words").alias("theirs"), F.col("n").cast("long"), F.explode("first").alias("word")))
+    sets = written(wanted.where(F.size("words") > 0).select("words").distinct().withColumn("id", F.monotonically_increasing_id()), "titles")
+    fewest = f"({SHARED} * n + {OF - 1}) div {OF}"
+    common_of = f"cast(({SHARED} * (n + size) + {OF + SHARED - 1}) div {OF + SHARED} as int)"
+    asked = (rare_first(sets, frequencies)
+             .withColumn("size", F.explode(F.expr(f"sequence(cast({fewest} as int), cast({OF} * n div {SHARED} as int))")))
+             .select(F.col("id").alias("own"), F.explode(shared_keys(F.col("ranked"), F.expr(common_of), F.col("size"))).alias("key")))
+    # The smallest similar set has the fewest words in common: all of its own.
+    offered = (rare_first(known, frequencies)
+               .select(F.col("id").alias("other"), F.explode(shared_keys(F.col("ranked"), F.expr(f"cast({fewest} as int)"), F.col("n"))).alias("key")))
+    # Keys are hashes: sets that share one by chance fail the comparison of the words.
+    near = asked.join(offered, "key").select("own", "other").distinct()
     common = F.size(F.array_intersect("words", "theirs"))
-    pairs = (asked.join(offered, ["word", "n"]).withColumn("common", common)
-             .withColumn("either", F.col("own") + F.col("n") - F.col("common"))
-             .where(OF * F.col("common") >= SHARED * F.col("either"))
-             .select("words", "theirs", (F.col("common") / F.col("either")).alias("similarity")))
-    best = (pairs.join(known.withColumnRenamed("words", "theirs"), "theirs").groupBy("words")
-            .agg(F.min(F.struct((-F.col("similarity")).alias("less"), "paper_url")).alias("best")))
+    best = (near.join(sets.withColumnRenamed("id", "own"), "own")
+            .join(known.select(F.col("id").alias("other"), F.col("words").alias("theirs"), "paper_url"), "other")
+            .withColumn("common", common).withColumn("either", F.size("words") + F.size("theirs") - F.col("common"))
+            .where(OF * F.col("common") >= SHARED * F.col("either"))
+            .groupBy("words").agg(F.min(F.struct((-F.col("common") / F.col("either")).alias("less"), "paper_url")).alias("best")))
     return (wanted.join(best, "words", "left")
             .select("paper_title", "best.paper_url", (-F.col("best.less")).alias("similarity")))
 
