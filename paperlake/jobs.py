@@ -498,7 +498,7 @@ def read_site_dates(spark: SparkSession, catalogue_dir: str) -> DataFrame:
 def _known_tasks(spark: SparkSession, catalogue_dir: str) -> DataFrame:
     """(task, n_papers) of the papers' tasks and the readers' topics; those of unnamed papers have no papers."""
     both = (papers(spark, catalogue_dir).select("paper_url", F.explode("tasks").alias("task"))
-            .unionAll(_reader_topics(spark, catalogue_dir).select("paper_url", F.explode("topics"))))
+            .unionAll(reported.labels_of(raw(spark, catalogue_dir, "reader_topics"), "topics", "paper_url")))
     return both.where("task <> ''").groupBy("task").agg(F.count_distinct("paper_url").alias("n_papers"))
 
 

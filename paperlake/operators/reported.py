@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.functions import normalize_labels, parse_catalogue_date
+from paperlake.config import new_work_dir
+from paperlake.functions import normalize_label, normalize_labels, parse_catalogue_date
 from paperlake.operators.curate import date_sql
 from paperlake.operators.titles import match_titles
 
@@ -30,6 +31,13 @@ def read_site_dates(reports: DataFrame, site: str = "site", text: str = "reporte
             .drop("_month_first", "_day_first", "_site", "_is_month_first"))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to shared storage and read it back, so that later steps know its size and don't compute it again."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def without_one_character(label: str) -> F.Column:
     """(rest, at, char) for a lower-cased label as it is (``at`` 0) and without each of its characters in turn."""
     text = F.lower(label)
@@ -48,8 +56,10 @@ def correct_spellings(labels: DataFrame, tasks: DataFrame) -> DataFrame:
     then the smallest.
 
     Two texts one slip apart become equal when a character is taken from one of them or from both, so an
-    equi-join of all such rests finds them without comparing every pair.
+    equi-join of all such rests finds them without comparing every pair. Both tables are written first: they are
+    read several times, and are small next to the lists they are gathered from.
     """
+    labels, tasks = _written(labels, "labels"), _written(tasks, "tasks")
     unknown = labels.join(tasks, F.col("label") == F.col("task"), "left_anti").select("label")
     slips = unknown.select("label", F.explode(without_one_character("label")).alias("s")).select(
         "label", "s.rest", F.col("s.at").alias("own_at"), F.col("s.char").alias("own_char"))
@@ -65,6 +75,16 @@ def correct_spellings(labels: DataFrame, tasks: DataFrame) -> DataFrame:
             .join(near, "label", "left").select("label", F.coalesce("known", "best.task").alias("task")))
 
 
+def labels_of(rows: DataFrame, labels: str, *keep: str) -> DataFrame:
+    """(keep, label): a row for each label of the lists in column ``labels``, normalised.
+
+    A few spellings make up very long tables of labels, so each spelling is normalised once and then looked up.
+    """
+    spelt = rows.select(*keep, F.explode(labels).alias("_spelling"))
+    names = _written(spelt.select("_spelling").distinct().withColumn("label", normalize_label("_spelling")), "label-names")
+    return spelt.join(names, "_spelling").select(*keep, "label")
+
+
 def report_labels(reports: DataFrame) -> DataFrame:
     """(label): the distinct non-blank task labels of the reports, normalised."""
     return reports.select(F.explode(normalize_labels("tasks")).alias("label")).where("label <> ''").distinct()

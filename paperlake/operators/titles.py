@@ -9,6 +9,8 @@ a language has few words, each stands in ever more titles of a growing catalogue
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,18 +35,29 @@ def rare_first(sets: DataFrame, frequencies: DataFrame) -> DataFrame:
             .select("id", F.size("r").alias("n"), F.transform("r.word", lambda w: F.xxhash64(w)).alias("ranked")))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def shared_keys(ranked: Column, least_common: Column, size: Column) -> Column:
     """Keys of a set, one of which it shares with any set that has ``least_common`` of its words.
 
     A key stands for some words together, and for ``size``, on which their number depends.
     """
-    def keys(words: Column, n: int, start: Column) -> Column:
+    def keys(words: Column, n: int) -> Column:
         if n == 1:
-            return F.transform(words, lambda w: F.xxhash64(start, w))
-        return F.flatten(F.transform(words, lambda w, i: keys(F.slice(words, i + 2, F.size(words)), n - 1, F.xxhash64(start, w))))
+            return F.transform(words, lambda w: F.xxhash64(size, w))
+
+        # Keys are ordered by their last word, so those of the words before the i-th one come first.
+        def before(i: Column) -> Column:
+            return i if n == 2 else F.shiftright(i * (i - 1), 1)
+
+        return bound(keys(words, n - 1), lambda fewer: F.flatten(F.transform(words, lambda w, i: F.transform(
+            F.slice(fewer, F.lit(1), before(i)), lambda key: F.xxhash64(key, w)))))
 
     def of(n: int) -> Column:
-        return keys(F.slice(ranked, F.lit(1), F.size(ranked) - least_common + n), n, size)
+        return bound(F.slice(ranked, F.lit(1), F.size(ranked) - least_common + n), lambda words: keys(words, n))
 
     # Sets of one to three words may have fewer words in common than a key has.
     found = F.when(size == 1, of(1)).when(size <= 3, of(2))
@@ -68,13 +81,14 @@ def match_titles(titles: DataFrame, papers: DataFrame) -> DataFrame:
         return spark.read.schema(df.schema).parquet(f"{work}/{name}")
 
     wanted = titles.where("paper_title IS NOT NULL").select("paper_title").distinct().withColumn("words", F.array_sort(title_words("paper_title")))
-    # Papers whose titles have the same words are one candidate: the smallest URL stands for them.
+    # Papers whose titles have the same words are one candidate: the smallest URL stands for them. Titles without
+    # words stay here, as a filter would take every title apart once more; having no word, they get no key.
     known = written(papers.where("title IS NOT NULL").select("paper_url", F.array_sort(title_words("title")).alias("words"))
-                    .where(F.size("words") > 0).groupBy("words").agg(F.min("paper_url").alias("paper_url"))
+                    .groupBy("words").agg(F.min("paper_url").alias("paper_url"))
                     .withColumn("id", F.monotonically_increasing_id()), "papers")
     frequencies = written(known.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n_titles")),
                           "words")
-    sets = written(wanted.where(F.size("words") > 0).select("words").distinct().withColumn("id", F.monotonically_increasing_id()), "titles")
+    sets = written(wanted.select("words").distinct().withColumn("id", F.monotonically_increasing_id()), "titles")
     fewest = f"({SHARED} * n + {OF - 1}) div {OF}"
     common_of = f"cast(({SHARED} * (n + size) + {OF + SHARED - 1}) div {OF + SHARED} as int)"
     asked = (rare_first(sets, frequencies)

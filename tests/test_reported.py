@@ -60,6 +60,13 @@ def test_reports_agree_with_the_single_steps(spark, data_root, catalogue):
     assert any(r.is_new for r in got)
 
 
+def test_labels_keep_their_rows(spark):
+    # Labels made up for the test.
+    rows = spark.createDataFrame([(1, ["road  scenes", None, " "]), (2, []), (3, None), (4, ["Road Scenes", "3d maps"])], "n int, topics array<string>")
+    got = sorted(map(tuple, reported.labels_of(rows, "topics", "n").collect()))
+    assert got == [(1, ""), (1, "Road Scenes"), (4, "3D Maps"), (4, "Road Scenes")]
+
+
 def test_implied_pairs_go(spark):
     pairs = [(a, b, 1) for a in range(6) for b in range(a + 1, 6)] + [(0, 9, 1), (9, 4, 1)]
     got = hierarchy.without_implied(spark.createDataFrame(pairs, "parent int, child int, n_papers int")).collect()

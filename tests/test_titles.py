@@ -28,3 +28,8 @@ def test_one_common_word_makes_no_candidates(spark):
     sets = spark.range(200).select(F.array(F.lit(-1).cast("long"), *[F.col("id") * 7 + i for i in range(7)]).alias("ranked"))
     keys = sets.select(F.explode(shared_keys(F.col("ranked"), F.lit(5), F.lit(8))).alias("key"))
     assert keys.groupBy("key").count().where("count > 1").count() == 0 and keys.count() == 200 * 20
+
+
+def test_keys_take_the_ranked_words_once(spark):
+    # Once for the words and once for their number, in each of the five cases of a size.
+    assert str(shared_keys(F.col("ranked"), F.lit(5), F.lit(8))).count("ranked") <= 10
